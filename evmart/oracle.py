@@ -28,6 +28,6 @@ def oracle_queries() -> dict[str, str]:
             continue
         text = path.read_text()
         if text.startswith(MARKER):
-            text = shared.rstrip().rstrip(",") + ",\n" + text[len(MARKER) :].lstrip("\n")
+            text = shared.rstrip().rstrip(",") + "\n" + text[len(MARKER) :].lstrip("\n")
         out[path.stem] = text
     return out

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from evmart.plans import cleaning as C
 from evmart.plans import exports as X
+from evmart.plans import geography as G
 from evmart.plans import income_history as H
+from evmart.plans import modeling as M
 from evmart.plans import registrations as R
 from evmart.plans import reports as Q
 from evmart.plans import validation as V
@@ -403,3 +405,18 @@ def run_export_requests(spark: SparkSession, data_dir: str, year: int = YEAR, ou
     requests = read_export_requests(spark, export_requests_path(data_dir))
     staged = warehouse(spark, data_dir, year)
     return X.run_export_requests(spark, requests, staged.root, _out(spark, out_root, "export_requests"))
+
+
+# ------------------------------------------------------------------ structure, hot spots, imputation
+
+
+def zip_county_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.zip_county_components(_clean(spark, data_dir))
+
+
+def cluster_vehicle_locations(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    return G.cluster_vehicle_locations(_clean(spark, data_dir), k)
+
+
+def impute_missing_range(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    return M.impute_missing_range(warehouse(spark, data_dir, year).tables)

@@ -14,16 +14,28 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+_CHECKED: dict[tuple[str, int, int], bool] = {}
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, known_max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    Counting stops at ``max_rows + 1``. A larger table is returned unmarked,
-    so the join falls back to a shuffle join, where adaptive execution splits
-    skewed partitions. Call this on materialised or cheap inputs only.
+    ``known_max_rows`` is a proven upper bound the caller already has (for
+    example the row count of the stored table that ``df`` projects or
+    de-duplicates); within the limit no counting job runs. Otherwise the rows
+    are counted, stopping at ``max_rows + 1``, and the verdict is remembered
+    for the same logical plan. A larger table is returned unmarked, so the
+    join falls back to a shuffle join, where adaptive execution splits skewed
+    partitions. Call this on materialised or cheap inputs only.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if known_max_rows is not None and known_max_rows <= max_rows:
         return F.broadcast(df)
-    return df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    small = _CHECKED.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _CHECKED[key] = small
+    return F.broadcast(df) if small else df
 
 
 def null_safe_lookup(
@@ -33,6 +45,7 @@ def null_safe_lookup(
     keep: Sequence[str],
     how: str = "inner",
     max_rows: int = BROADCAST_ROW_LIMIT,
+    known_max_rows: int | None = None,
 ) -> DataFrame:
     """Add ``keep`` columns of ``dimension`` by null-safe equality on ``on``.
 
@@ -40,7 +53,7 @@ def null_safe_lookup(
     the dimension member that stands for "missing".
     """
     renamed = dimension.select(*[F.col(c).alias(f"_dim_{c}") for c in on], *keep)
-    small = broadcast_if_small(renamed, max_rows)
+    small = broadcast_if_small(renamed, max_rows, known_max_rows)
     condition = None
     for c in on:
         term = facts[c].eqNullSafe(small[f"_dim_{c}"])

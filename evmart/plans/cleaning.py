@@ -152,14 +152,16 @@ def clean_registrations(raw: DataFrame) -> DataFrame:
     )
 
 
-def enrich(clean: DataFrame, income: DataFrame) -> DataFrame:
+def enrich(clean: DataFrame, income: DataFrame, known_income_rows: int | None = None) -> DataFrame:
     """Attach FIPS code and income by exact county and state (inner join).
 
     Unmatched rows drop; a registration that matches k income rows yields k
     rows. Income has one row per county, so it is broadcast after a size
     check and the registrations are never shuffled for this join.
     """
-    keys = broadcast_if_small(income.select("county", "state", "fips_code", "income_year", "percapita_income"))
+    keys = broadcast_if_small(
+        income.select("county", "state", "fips_code", "income_year", "percapita_income"), known_max_rows=known_income_rows
+    )
     return clean.join(keys, ["county", "state"], "inner").select(*[name for name, _ in ENRICHED_COLUMNS])
 
 

@@ -10,15 +10,16 @@ Dependency of the tables (what each is built from decides which rows it holds):
 The dimensions are built before the income join, so they can hold members no
 fact row uses; building them after it would shift their keys.
 
-Only two steps shuffle the registrations: removing lines read twice, and the
-first row per ZIP code (which pre-aggregates per partition). Every other join
-broadcasts a size-checked dimension.
+Whole registration rows are shuffled once, to remove lines read twice; the
+other shuffles move pre-aggregated rows (first appearance per dimension
+member, first row per ZIP code). Every join broadcasts a size-checked table.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,16 +104,32 @@ def location_info(enriched: DataFrame) -> DataFrame:
     )
 
 
-def fact_vehicles(enriched: DataFrame, types: DataFrame, cafv: DataFrame, utilities: DataFrame) -> DataFrame:
+def fact_vehicles(
+    enriched: DataFrame,
+    types: DataFrame,
+    cafv: DataFrame,
+    utilities: DataFrame,
+    bounds: dict[str, int] | None = None,
+) -> DataFrame:
     """One row per enriched registration with attributes replaced by dimension keys.
 
     Lookups are null-safe (a missing attribute matches the member standing
     for "missing") and broadcast, so the fact rows stream through one stage.
+    ``bounds`` holds known row counts of the dimensions, which spares the
+    size checks a counting job.
     """
-    with_type = null_safe_lookup(enriched, types, ["model_year", "make", "model", "ev_type"], ["vehicle_type_id"])
-    with_cafv = null_safe_lookup(with_type, cafv, ["cafv_eligibility"], ["cafv_id"])
+    bounds = bounds or {}
+    with_type = null_safe_lookup(
+        enriched, types, ["model_year", "make", "model", "ev_type"], ["vehicle_type_id"],
+        known_max_rows=bounds.get("vehicle_types"),
+    )
+    with_cafv = null_safe_lookup(
+        with_type, cafv, ["cafv_eligibility"], ["cafv_id"], known_max_rows=bounds.get("cafv_eligibility")
+    )
     utils = utilities.withColumnRenamed("utility_company_name", "utility")
-    with_util = null_safe_lookup(with_cafv, utils, ["utility"], ["utility_company_id"])
+    with_util = null_safe_lookup(
+        with_cafv, utils, ["utility"], ["utility_company_id"], known_max_rows=bounds.get("utility_companies")
+    )
     return with_util.select(
         "dol_vehicle_id",
         "vehicle_type_id",
@@ -150,10 +167,11 @@ class StagedWarehouse:
     clean: DataFrame
     income: DataFrame
     extras: dict[str, DataFrame] = field(default_factory=dict)
+    row_counts: dict[str, int] = field(default_factory=dict)
 
     @property
     def enriched(self) -> DataFrame:
-        return enrich(self.clean, self.income)
+        return enrich(self.clean, self.income, known_income_rows=self.row_counts.get("county_income"))
 
     def declared(self, name: str) -> DataFrame:
         return warehouse_declared(self.tables[name], name)
@@ -181,16 +199,27 @@ def stage_warehouse(
     year = check_income_year(year)
     income = _write_read(clean_income(responses, year, line_code), f"{root}/_income")
     clean = _write_read(clean_registrations(registrations), f"{root}/_clean")
-    tables: dict[str, DataFrame] = {}
-    tables["vehicle_types"] = _write_read(vehicle_types(clean), f"{root}/vehicle_types")
-    tables["cafv_eligibility"] = _write_read(cafv_eligibility(clean), f"{root}/cafv_eligibility")
-    tables["utility_companies"] = _write_read(utility_companies(clean), f"{root}/utility_companies")
-    tables["county_income"] = _write_read(county_income(income), f"{root}/county_income")
-    enriched = enrich(clean, income)
-    tables["location_info"] = _write_read(location_info(enriched), f"{root}/location_info")
-    fact = fact_vehicles(enriched, tables["vehicle_types"], tables["cafv_eligibility"], tables["utility_companies"])
+    enriched = enrich(clean, income, known_income_rows=income.count())
+    builders = {
+        "vehicle_types": lambda: vehicle_types(clean),
+        "cafv_eligibility": lambda: cafv_eligibility(clean),
+        "utility_companies": lambda: utility_companies(clean),
+        "county_income": lambda: county_income(income),
+        "location_info": lambda: location_info(enriched),
+    }
+    # These five tables depend only on the cleaned inputs; each is a handful of
+    # small jobs, so they are submitted together rather than one after another.
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        futures = {name: pool.submit(lambda n=name: _write_read(builders[n](), f"{root}/{n}")) for name in builders}
+        tables: dict[str, DataFrame] = {name: future.result() for name, future in futures.items()}
+    dims = ["vehicle_types", "cafv_eligibility", "utility_companies"]
+    bounds = {name: tables[name].count() for name in dims}
+    fact = fact_vehicles(enriched, *[tables[name] for name in dims], bounds=bounds)
     tables["vehicles"] = _write_read(fact, f"{root}/vehicles")
-    return StagedWarehouse(root=root, year=year, line_code=line_code, tables=tables, clean=clean, income=income)
+    counts = {name: df.count() for name, df in tables.items()}
+    return StagedWarehouse(
+        root=root, year=year, line_code=line_code, tables=tables, clean=clean, income=income, row_counts=counts
+    )
 
 
 _STAGED: dict[tuple, StagedWarehouse] = {}

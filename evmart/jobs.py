@@ -9,6 +9,7 @@ the session's shared work area.
 
 from __future__ import annotations
 
+import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,7 +68,15 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _out(spark: SparkSession, out_root: str | None, kind: str) -> str:
-    return out_root if out_root is not None else work_path(spark, kind, uuid.uuid4().hex)
+    """A new folder for one run's output: under ``out_root`` if given, else in the work area.
+
+    Exports never write over earlier ones; each run gets its own folder, named
+    so that folders sort in run order.
+    """
+    run = _dt.datetime.now(_dt.UTC).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    if out_root is None:
+        return work_path(spark, kind, run)
+    return f"{out_root.rstrip('/')}/run={run}"
 
 
 # ------------------------------------------------------------------ cleaning and the six tables
@@ -141,7 +150,7 @@ def build_warehouse(
     spark: SparkSession, data_dir: str, year: int = YEAR, warehouse_root: str | None = None
 ) -> DataFrame:
     """Full refresh into ``warehouse_root``; returns the constraint summary of the build."""
-    root = _out(spark, warehouse_root, "warehouse")
+    root = warehouse_root if warehouse_root is not None else work_path(spark, "warehouse", uuid.uuid4().hex)
     return V.build_warehouse(spark, registrations_path(data_dir), income_path(data_dir), root, year)
 
 

@@ -178,7 +178,8 @@ class StagedWarehouse:
 
 
 def _write_read(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    """Write to a new folder (never over an existing one) and read it back."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -290,11 +291,11 @@ def publish(spark: SparkSession, staged: StagedWarehouse, warehouse_root: str, d
     version = _dt.datetime.now(_dt.UTC).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     version_root = f"{warehouse_root.rstrip('/')}/v={version}"
     for name in LOAD_ORDER:
-        staged.declared(name).write.mode("overwrite").parquet(f"{version_root}/{name}")
+        staged.declared(name).write.mode("errorifexists").parquet(f"{version_root}/{name}")
     record = spark.createDataFrame(
         [(version, version_root, staged.year, staged.line_code)], "version string, path string, income_year int, line_code int"
     )
-    record.coalesce(1).write.mode("overwrite").json(f"{published_log_path(warehouse_root)}/{version}")
+    record.coalesce(1).write.mode("errorifexists").json(f"{published_log_path(warehouse_root)}/{version}")
     register_catalog(spark, version_root, database)
     return version_root
 

@@ -62,3 +62,31 @@ def test_income_scaling_and_keys(spark):
     assert one(spark, lambda c: format_key("cafv", c, 1), 3, "int") == "cafv3"
     row = spark.createDataFrame([("2020", None, "NIRO")], "y string, m string, d string")
     assert row.select(vehicle_label("y", "m", "d")).first()[0] == "2020 NIRO"
+
+
+def test_raw_income_documents_read_like_the_stored_responses(spark, tmp_path):
+    import json
+
+    from evmart.plans.cleaning import clean_income
+    from evmart.sources.income import income_elements, read_income_json
+
+    # An API response document made up for the test.
+    doc = {
+        "BEAAPI": {
+            "Request": {"RequestParam": [{"ParameterName": "LINECODE", "ParameterValue": "1"},
+                                         {"ParameterName": "YEAR", "ParameterValue": "2022"}]},
+            "Results": {
+                "Statistic": "Personal income",
+                "UnitOfMeasure": "Thousands of dollars",
+                "Data": [
+                    {"Code": "X-1", "GeoFips": "9003", "GeoName": "Cedar, CT", "TimePeriod": "2022", "DataValue": "99"},
+                    {"Code": "X-1", "GeoFips": "53033", "GeoName": "Alder, WA*", "TimePeriod": "2022", "DataValue": "1234567"},
+                ],
+            },
+        }
+    }
+    (tmp_path / "response_2022.json").write_text(json.dumps(doc, indent=2))
+    responses = read_income_json(spark, str(tmp_path))
+    assert income_elements(responses).count() == 2
+    rows = sorted(tuple(r) for r in clean_income(responses, 2022).collect())
+    assert rows == [("09003", "2022", Decimal("0.99"), "Cedar", "CT"), ("53033", "2022", Decimal("12345.67"), "Alder", "WA")]

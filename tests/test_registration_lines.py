@@ -89,3 +89,37 @@ def test_repeated_ids_report_contents(spark):
     raw = registrations_df(spark, EDGE_LINES + [correction, repeat, repeat])
     got = {r.dol_vehicle_id: (r.lines, r.distinct_contents, r.first_line) for r in R.repeated_vehicle_ids(raw).collect()}
     assert got == {101: (2, 2, 2), 102: (2, 1, 3)}
+
+
+def test_county_label_mismatches_match_a_brute_force_search(spark, small_dir):
+    import unicodedata
+
+    def norm(text):
+        return unicodedata.normalize("NFC", text).strip().casefold()
+
+    clean = jobs.clean_registrations(spark, small_dir).where("county is not null and state is not null")
+    income = [(r.county, r.state) for r in jobs.clean_income(spark, small_dir).collect() if r.county and r.state]
+    exact = set(income)
+    counts = {}
+    for r in clean.groupBy("county", "state").count().collect():
+        counts[(r.county, r.state)] = r["count"]
+    expected = {}
+    for (county, state), n in counts.items():
+        if (county, state) in exact:
+            continue
+        near = sorted(c for c, s in income if norm(c) == norm(county) and norm(s) == norm(state))
+        expected[(county, state)] = (n, near[0] if near else None)
+    got = {(r.county, r.state): (r.row_count, r.near_county) for r in jobs.county_label_mismatches(spark, small_dir).collect()}
+    assert got == expected
+
+
+def test_county_label_mismatch_finds_decomposed_and_padded_names(spark):
+    from evmart.plans.registrations import county_label_mismatches
+
+    # County names made up for the test; the second is "Belle Rivière" in decomposed form.
+    clean = spark.createDataFrame(
+        [("Alder ", "WA"), ("Belle Rivière", "WA"), ("Alder", "WA"), ("Nowhere", "OR")], "county string, state string"
+    )
+    income = spark.createDataFrame([("Alder", "WA"), ("Belle Rivière", "WA")], "county string, state string")
+    got = {(r.county, r.state): (r.row_count, r.near_county) for r in county_label_mismatches(clean, income).collect()}
+    assert got == {("Alder ", "WA"): (1, "Alder"), ("Belle Rivière", "WA"): (1, "Belle Rivière"), ("Nowhere", "OR"): (1, None)}

@@ -116,10 +116,17 @@ def test_county_label_mismatches_match_a_brute_force_search(spark, small_dir):
 def test_county_label_mismatch_finds_decomposed_and_padded_names(spark):
     from evmart.plans.registrations import county_label_mismatches
 
-    # County names made up for the test; the second is "Belle Rivière" in decomposed form.
+    # County names made up for the test.
+    decomposed, composed = "Belle Rivie\u0300re", "Belle Rivi\u00e8re"
     clean = spark.createDataFrame(
-        [("Alder ", "WA"), ("Belle Rivière", "WA"), ("Alder", "WA"), ("Nowhere", "OR")], "county string, state string"
+        [("Alder ", "WA"), (decomposed, "WA"), ("Alder", "WA"), ("Nowhere", "OR"), ("alder", "wa")],
+        "county string, state string",
     )
-    income = spark.createDataFrame([("Alder", "WA"), ("Belle Rivière", "WA")], "county string, state string")
+    income = spark.createDataFrame([("Alder", "WA"), (composed, "WA")], "county string, state string")
     got = {(r.county, r.state): (r.row_count, r.near_county) for r in county_label_mismatches(clean, income).collect()}
-    assert got == {("Alder ", "WA"): (1, "Alder"), ("Belle Rivière", "WA"): (1, "Belle Rivière"), ("Nowhere", "OR"): (1, None)}
+    assert got == {
+        ("Alder ", "WA"): (1, "Alder"),
+        (decomposed, "WA"): (1, composed),
+        ("Nowhere", "OR"): (1, None),
+        ("alder", "wa"): (1, "Alder"),
+    }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -35,6 +36,18 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app_name: str =
     return spark
 
 
+def default_session(app_name: str = "evmart") -> SparkSession:
+    """The session ``spark-submit`` started (its master and settings win), else a local one."""
+    if os.environ.get("PYSPARK_GATEWAY_PORT") or SparkSession.getActiveSession() is not None:
+        spark = SparkSession.builder.appName(app_name).getOrCreate()
+        for key, value in RECOMMENDED_CONF.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+        ensure_work_dir(spark)
+        return spark
+    return local_session(app_name=app_name)
+
+
 def ensure_work_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, creating a private one only in local mode.
 

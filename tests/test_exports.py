@@ -108,3 +108,30 @@ def test_run_writes_the_latest_request_per_name(spark, staged, tmp_path):
     written = read_csv(spark, str(tmp_path / "per_utility"))
     assert written.columns == ["utility_company_id", "n"] and written.count() == 4
     assert staged.tables["utility_companies"].count() == 5
+
+
+def test_ad_hoc_query_and_export(spark, staged, tmp_path):
+    got = X.query(spark, "select count(*) as n from vehicles;", staged.root).first()["n"]
+    assert got == 6
+    with pytest.raises(X.RefusedQuery):
+        X.query(spark, "DROP TABLE vehicles", staged.root)
+    with pytest.raises(X.RefusedQuery):
+        X.export_query(spark, "SELECT 1", "../up", staged.root, str(tmp_path))
+    path = X.export_query(spark, "SELECT * FROM cafv_eligibility", "eligibility", staged.root, str(tmp_path))
+    assert read_csv(spark, path).count() == 3
+
+
+def test_command_line_build_report_and_sql(spark, tmp_path, capsys):
+    from evmart.__main__ import main
+
+    data = tmp_path / "data"
+    registrations_df(spark).write.parquet(str(data / "registrations.parquet"))
+    income_df(spark).write.parquet(str(data / "income_responses.parquet"))
+    warehouse = str(tmp_path / "warehouse")
+    assert main(["build", "--data", str(data), "--warehouse", warehouse]) == 0
+    assert "published: " in capsys.readouterr().out
+    assert main(["sql", "SELECT make, count(*) AS n FROM vehicle_types GROUP BY make", "--warehouse", warehouse]) == 0
+    assert "TESLA" in capsys.readouterr().out
+    assert main(["sql", "DELETE FROM vehicles", "--warehouse", warehouse]) == 1
+    assert main(["report", "top_range_models", "--data", str(data), "--param", "k=1"]) == 0
+    assert "2020 TESLA MODEL 3" in capsys.readouterr().out

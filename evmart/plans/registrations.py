@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from evmart.operators.lookup import broadcast_if_small
+from evmart.plans.cleaning import remove_repeated_lines
 from evmart.schema import REGISTRATION_COLUMNS
 
 CONTENT_COLUMNS = [c for c in REGISTRATION_COLUMNS if c not in ("source_file", "source_line")]
@@ -23,7 +24,7 @@ CONTENT_COLUMNS = [c for c in REGISTRATION_COLUMNS if c not in ("source_file", "
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
     """One row per (source_file, source_line): copies of a line read twice are identical."""
-    return raw.repartition("source_file", "source_line").distinct()
+    return remove_repeated_lines(raw)
 
 
 def repeated_vehicle_ids(raw: DataFrame) -> DataFrame:

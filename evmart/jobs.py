@@ -33,6 +33,7 @@ from evmart.plans.warehouse import (
     warehouse_declared,
 )
 from evmart.session import work_path
+from evmart.streaming import merge_vehicle_changes, vehicle_table
 from evmart.sources import income_elements as _income_elements
 from evmart.sources import read_export_requests, read_income_responses, read_registrations
 
@@ -337,8 +338,16 @@ def repeated_vehicle_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.repeated_vehicle_ids(_raw(spark, data_dir))
 
 
-def latest_registration_per_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.latest_line_per_vehicle(_raw(spark, data_dir))
+def latest_registration_per_vehicle(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Merge the extract's lines into the persistent vehicle table under ``table_root`` and return it.
+
+    Without ``table_root`` a new table is made in the work area. Merging the
+    same extract into an existing table again changes nothing.
+    """
+    root = table_root if table_root is not None else work_path(spark, "vehicle_table", uuid.uuid4().hex)
+    run = _dt.datetime.now(_dt.UTC).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    merge_vehicle_changes(_raw(spark, data_dir), root, f"batch-{run}")
+    return vehicle_table(spark, root)
 
 
 def approx_distinct_vehicles_by_county(spark: SparkSession, data_dir: str) -> DataFrame:

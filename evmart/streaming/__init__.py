@@ -3,8 +3,17 @@
 from evmart.streaming.registrations import (
     county_line_counts,
     deliver_lines_once,
+    merge_vehicle_changes,
     stream_utility_keys,
     upsert_vehicles,
+    vehicle_table,
 )
 
-__all__ = ["county_line_counts", "deliver_lines_once", "stream_utility_keys", "upsert_vehicles"]
+__all__ = [
+    "county_line_counts",
+    "deliver_lines_once",
+    "merge_vehicle_changes",
+    "stream_utility_keys",
+    "upsert_vehicles",
+    "vehicle_table",
+]

@@ -256,9 +256,17 @@ def staged_from_paths(
 
 
 def staged_clean(spark: SparkSession, registrations_path: str) -> DataFrame:
-    """Cleaned registrations, written once per session (they need no income)."""
-    key = (spark.sparkContext.applicationId, registrations_path, "clean")
+    """Cleaned registrations, written once per session (they need no income).
+
+    A warehouse already staged from the same file in this session shares
+    its cleaned lines.
+    """
+    app = spark.sparkContext.applicationId
+    key = (app, registrations_path, "clean")
     if key not in _STAGED:
+        for other_key, staged in _STAGED.items():
+            if other_key[0] == app and other_key[1] == registrations_path:
+                return staged.clean
         root = work_path(spark, "clean", uuid.uuid4().hex)
         clean = _write_read(clean_registrations(read_registrations(spark, registrations_path)), root)
         _STAGED[key] = StagedWarehouse(root=root, year=0, line_code=0, tables={}, clean=clean, income=clean.limit(0))

@@ -23,7 +23,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, known
     ``known_max_rows`` is a proven upper bound the caller already has (for
     example the row count of the stored table that ``df`` projects or
     de-duplicates); within the limit no counting job runs. Otherwise the rows
-    are counted, stopping at ``max_rows + 1``, and the verdict is remembered
+    are counted, stopping at ``max_rows + 1``, and the outcome is remembered
     for the same logical plan. A larger table is returned unmarked, so the
     join falls back to a shuffle join, where adaptive execution splits skewed
     partitions. Call this on materialised or cheap inputs only.

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, in DuckDB's dialect, over the raw input tables.
+"""Expected-result SQL for the jobs, in DuckDB's dialect, over the raw input tables.
 
 Each ``evmart/plans/sql/<job>.sql`` file states what one job returns, starting
 from the tables ``registrations``, ``income_responses`` and

@@ -1,4 +1,4 @@
-"""ZIP-linked county clusters, location hot spots and range imputation, against simple references."""
+"""ZIP-linked county clusters, location hot spots and range imputation, against simple brute-force versions."""
 
 from __future__ import annotations
 

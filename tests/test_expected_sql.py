@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as that SQL, on the smallest sample tables."""
+"""Every job with expected-result SQL returns the same rows as that SQL, on the smallest sample tables."""
 
 from __future__ import annotations
 
@@ -11,13 +11,13 @@ from evmart.oracle import oracle_queries
 SQL = oracle_queries()
 
 
-def test_reference_sql_exists_for_core_jobs():
+def test_expected_sql_exists_for_core_jobs():
     for name in ["clean_registrations", "vehicle_types", "fact_vehicles", "location_info", "not_null_violations"]:
         assert name in SQL
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_reference_sql(spark, small_dir, name):
+def test_job_matches_expected_sql(spark, small_dir, name):
     con = duckdb_connection(small_dir)
     expected = rows_of_duckdb(con, SQL[name])
     actual = rows_of_spark(getattr(jobs, name)(spark, small_dir))

@@ -135,3 +135,23 @@ def test_command_line_build_report_and_sql(spark, tmp_path, capsys):
     assert main(["sql", "DELETE FROM vehicles", "--warehouse", warehouse]) == 1
     assert main(["report", "top_range_models", "--data", str(data), "--param", "k=1"]) == 0
     assert "2020 TESLA MODEL 3" in capsys.readouterr().out
+
+
+def test_registration_csv_line_numbers_survive_many_splits(spark, tmp_path):
+    header = "DOL Vehicle ID,VIN (1-10),County,City,State,Postal Code,Model Year,Make,Model,Electric Vehicle Type," \
+             "Clean Alternative Fuel Vehicle (CAFV) Eligibility,Electric Range,Base MSRP,Legislative District," \
+             "Vehicle Location,Electric Utility,2020 Census Tract"
+    lines = [header] + [
+        f"{i},AAAAAA{i:04d},Alder,Northport,WA,98001,2020,KIA,NIRO,BEV,Eligible,26,0,43,POINT (-122.3 47.6),CITY POWER,1"
+        for i in range(2000)
+    ]
+    (tmp_path / "chunk_000.csv").write_text("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert spark.read.option("header", True).csv(str(tmp_path)).rdd.getNumPartitions() > 10
+        df = read_registration_csv(spark, str(tmp_path))
+        got = [(r.source_line, r.dol_vehicle_id) for r in df.orderBy("source_line").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == [(i + 2, i) for i in range(2000)]

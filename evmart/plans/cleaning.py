@@ -141,7 +141,7 @@ def remove_repeated_lines(raw: DataFrame, strategy: str = "auto") -> DataFrame:
         ensure_work_dir(spark)
         repeated = raw.groupBy(*LINE_KEY).count().where(F.col("count") > 1).select(*LINE_KEY).checkpoint(eager=True)
         if repeated.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
-            keys = F.broadcast(repeated)
+            keys = F.broadcast(repeated)  # counted just above, within the broadcast limit
             once = raw.join(keys, LINE_KEY, "left_anti")
             twice = raw.join(keys, LINE_KEY, "left_semi").distinct()
             return once.unionByName(twice)

@@ -13,6 +13,7 @@ Layout:
                  size-checked lookups, constraint checks, CSV export)
 * ``plans``      the jobs: cleaning, warehouse build, reports, audits, exports
 * ``streaming``  incremental variants over registration files as they arrive
-"""
+* ``jobs``       one entry point per job, taking (spark, data folder, parameters)
 
-__all__ = ["session"]
+Run ``python -m evmart --help`` for the command line.
+"""

@@ -22,3 +22,26 @@ def test_job_matches_expected_sql(spark, small_dir, name):
     expected = rows_of_duckdb(con, SQL[name])
     actual = rows_of_spark(getattr(jobs, name)(spark, small_dir))
     assert differences(actual, expected) == ""
+
+
+# The default model and makes do not occur in the sample tables, so the same
+# statements are also checked with a model and a make that do.
+PRESENT = [
+    ("model_registrations", {"model": "NOMAD"}, [("'CYBERTRUCK'", "'NOMAD'")]),
+    ("model_count_by_county", {"model": "NOMAD"}, [("'CYBERTRUCK'", "'NOMAD'")]),
+    ("model_count_top5", {"model": "NOMAD"}, [("'CYBERTRUCK'", "'NOMAD'")]),
+    ("types_by_make", {"make": "BRAMWELL"}, [("'FORD'", "'BRAMWELL'")]),
+    ("models_by_make", {"make": "BRAMWELL"}, [("'TESLA'", "'BRAMWELL'")]),
+]
+
+
+@pytest.mark.parametrize("name,params,swaps", PRESENT)
+def test_reports_match_with_values_present_in_the_data(spark, small_dir, name, params, swaps):
+    sql = SQL[name]
+    for old, new in swaps:
+        assert old in sql
+        sql = sql.replace(old, new)
+    con = duckdb_connection(small_dir)
+    expected = rows_of_duckdb(con, sql)
+    actual = rows_of_spark(getattr(jobs, name)(spark, small_dir, **params))
+    assert expected and differences(actual, expected) == ""

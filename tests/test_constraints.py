@@ -135,3 +135,30 @@ def test_build_publishes_or_keeps_the_previous_tables(spark, tmp_path):
 
     with pytest.raises(ValueError):
         V.build_warehouse(spark, str(src / "registrations.parquet"), str(src / "income_responses.parquet"), root, year=2009)
+
+
+@pytest.mark.parametrize(
+    "change,rule",
+    [
+        (lambda lines: replace_line(lines, 0, vin=None), ("vehicles", "not_null")),
+        (lambda lines: replace_line(lines, 0, vin="ABC"), ("vehicles", "prefix")),
+        (
+            lambda lines: lines + [replace_line(lines, 0, line=40 + i, id=700 + i, eligibility=f"Made-up value {i}")[0]
+                                   for i in range(10)],
+            ("cafv_eligibility", "width"),
+        ),
+    ],
+)
+def test_each_kind_of_violation_keeps_the_published_tables(spark, tmp_path, change, rule):
+    src, bad = tmp_path / "src", tmp_path / "bad"
+    registrations_df(spark).write.parquet(str(src / "registrations.parquet"))
+    income_df(spark).write.parquet(str(src / "income_responses.parquet"))
+    registrations_df(spark, change(list(EDGE_LINES))).write.parquet(str(bad / "registrations.parquet"))
+    root = str(tmp_path / "warehouse")
+    V.build_warehouse(spark, str(src / "registrations.parquet"), str(src / "income_responses.parquet"), root)
+    before = {name: sorted(map(tuple, df.collect()), key=str) for name, df in published_tables(spark, root).items()}
+    summary = V.build_warehouse(spark, str(bad / "registrations.parquet"), str(src / "income_responses.parquet"), root)
+    blocked = {(r.table_name, r.rule) for r in summary.where("blocking and violations > 0").collect()}
+    assert rule in blocked
+    after = {name: sorted(map(tuple, df.collect()), key=str) for name, df in published_tables(spark, root).items()}
+    assert after == before

@@ -33,7 +33,7 @@ from evmart.plans.warehouse import (
     warehouse_declared,
 )
 from evmart.session import work_path
-from evmart.streaming import merge_vehicle_changes, vehicle_table
+from evmart.streaming import merge_vehicle_changes, vehicle_table, vehicle_table_columns
 from evmart.sources import income_elements as _income_elements
 from evmart.sources import read_export_requests, read_income_responses, read_registrations
 
@@ -344,10 +344,15 @@ def latest_registration_per_vehicle(spark: SparkSession, data_dir: str, table_ro
     Without ``table_root`` a new table is made in the work area. Merging the
     same extract into an existing table again changes nothing.
     """
-    root = table_root if table_root is not None else work_path(spark, "vehicle_table", uuid.uuid4().hex)
     run = _dt.datetime.now(_dt.UTC).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-    merge_vehicle_changes(_raw(spark, data_dir), root, f"batch-{run}")
-    return vehicle_table(spark, root)
+    if table_root is None:
+        # A new table holds exactly one change per vehicle: read it as it was written.
+        root = work_path(spark, "vehicle_table", uuid.uuid4().hex)
+        merge_vehicle_changes(_raw(spark, data_dir), root, f"batch-{run}")
+        changes = spark.read.parquet(f"{root}/vehicle_changes").drop("batch_id")
+        return changes.select(*vehicle_table_columns())
+    merge_vehicle_changes(_raw(spark, data_dir), table_root, f"batch-{run}")
+    return vehicle_table(spark, table_root)
 
 
 def approx_distinct_vehicles_by_county(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,9 @@ def distinct_lines(raw: DataFrame) -> DataFrame:
 def repeated_vehicle_ids(raw: DataFrame) -> DataFrame:
     """Vehicle IDs found on two or more lines, how many contents they have, and their first line."""
     lines = distinct_lines(raw)
+    # The distinct count is planned as an aggregate on (vehicle, content)
+    # first, so a vehicle with many lines is spread over tasks before it is
+    # counted; nulls inside the content compare equal.
     content = F.struct(*[F.col(c) for c in CONTENT_COLUMNS if c != "dol_vehicle_id"])
     per_id = lines.groupBy("dol_vehicle_id").agg(
         F.count("*").alias("lines"),

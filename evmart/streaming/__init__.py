@@ -7,6 +7,7 @@ from evmart.streaming.registrations import (
     stream_utility_keys,
     upsert_vehicles,
     vehicle_table,
+    vehicle_table_columns,
 )
 
 __all__ = [
@@ -16,4 +17,5 @@ __all__ = [
     "stream_utility_keys",
     "upsert_vehicles",
     "vehicle_table",
+    "vehicle_table_columns",
 ]

@@ -43,8 +43,10 @@ def sequence_numbers(df: DataFrame, order: Sequence[Column], out_col: str) -> Da
     """
     spark = df.sparkSession
     ensure_work_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    # No fixed partition count: adaptive execution merges adjacent ranges, so a
+    # small input lands in a few partitions and a large one keeps many. Merged
+    # partitions are still contiguous ranges in order, which the offsets need.
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     sizes = dict(tagged.groupBy("_part").count().collect())
     offsets, running = {}, 0

@@ -190,16 +190,19 @@ def stage_warehouse(
     root: str,
     year: int = DEFAULT_INCOME_YEAR,
     line_code: int = DEFAULT_LINE_CODE,
+    clean: DataFrame | None = None,
 ) -> StagedWarehouse:
     """Build all six tables and write them (and the cleaned inputs) under ``root``.
 
     Each written table cuts the lineage, so a lost executor costs at most
     the stage that was running, and later steps read compact Parquet instead
-    of recomputing the registrations' shuffle.
+    of recomputing the registrations' shuffle. ``clean`` passes registrations
+    already cleaned and stored from the same input, which are then reused.
     """
     year = check_income_year(year)
     income = _write_read(clean_income(responses, year, line_code), f"{root}/_income")
-    clean = _write_read(clean_registrations(registrations), f"{root}/_clean")
+    if clean is None:
+        clean = _write_read(clean_registrations(registrations), f"{root}/_clean")
     enriched = enrich(clean, income, known_income_rows=income.count())
     builders = {
         "vehicle_types": lambda: vehicle_types(clean),
@@ -241,9 +244,16 @@ def staged_from_paths(
     small Parquet tables instead of rebuilding them. ``refresh`` rebuilds
     after the inputs changed.
     """
-    key = (spark.sparkContext.applicationId, registrations_path, income_path, int(year), int(line_code))
+    app = spark.sparkContext.applicationId
+    key = (app, registrations_path, income_path, int(year), int(line_code))
     if refresh or key not in _STAGED:
         root = work_path(spark, "staged", uuid.uuid4().hex)
+        known_clean = None
+        if not refresh:
+            for other_key, other in _STAGED.items():
+                if other_key[0] == app and other_key[1] == registrations_path:
+                    known_clean = other.clean
+                    break
         _STAGED[key] = stage_warehouse(
             spark,
             read_registrations(spark, registrations_path),
@@ -251,6 +261,7 @@ def staged_from_paths(
             root,
             year,
             line_code,
+            clean=known_clean,
         )
     return _STAGED[key]
 

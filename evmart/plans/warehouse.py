@@ -266,6 +266,14 @@ def staged_from_paths(
     return _STAGED[key]
 
 
+def remember_staged(
+    spark: SparkSession, registrations_path: str, income_path: str, staged: StagedWarehouse
+) -> None:
+    """Let later jobs of this session reuse a build staged from these inputs."""
+    key = (spark.sparkContext.applicationId, registrations_path, income_path, int(staged.year), int(staged.line_code))
+    _STAGED.setdefault(key, staged)
+
+
 def staged_clean(spark: SparkSession, registrations_path: str) -> DataFrame:
     """Cleaned registrations, written once per session (they need no income).
 

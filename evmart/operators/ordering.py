@@ -49,14 +49,17 @@ def sequence_numbers(df: DataFrame, order: Sequence[Column], out_col: str) -> Da
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     sizes = dict(tagged.groupBy("_part").count().collect())
-    offsets, running = {}, 0
+    offsets, running = [], 0
     for part in sorted(sizes):
-        offsets[part] = running
+        offsets.append((part, running))
         running += sizes[part]
-    offset_map = F.create_map(*[x for part, off in offsets.items() for x in (F.lit(part), F.lit(off))]) if offsets else None
+    # One row per partition: bounded by the partition count, not by the data.
+    offset_table = F.broadcast(spark.createDataFrame(offsets, "_part int, _offset bigint"))
     local = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    offset = F.element_at(offset_map, F.col("_part")) if offset_map is not None else F.lit(0)
-    return tagged.withColumn(out_col, (offset + local).cast("long")).drop("_part")
+    numbered = tagged.withColumn("_local", local).join(offset_table, "_part", "left")
+    return numbered.withColumn(out_col, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("long")).drop(
+        "_part", "_local", "_offset"
+    )
 
 
 def first_row_per_key(df: DataFrame, key: str, order: Sequence[str], payload: Sequence[str]) -> DataFrame:

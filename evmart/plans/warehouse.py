@@ -22,6 +22,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -327,12 +328,26 @@ def publish(spark: SparkSession, staged: StagedWarehouse, warehouse_root: str, d
     return version_root
 
 
+def published_versions(spark: SparkSession, warehouse_root: str) -> DataFrame:
+    """Every publication of the warehouse, oldest first: version, folder, income year and line code.
+
+    Earlier versions stay readable; ``published_tables`` reads the latest.
+    """
+    log = published_log_path(warehouse_root)
+    schema = "version string, path string, income_year int, line_code int"
+    try:
+        records = spark.read.schema(schema).json(f"{log}/*")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return records.orderBy("version")
+
+
 def latest_published(spark: SparkSession, warehouse_root: str) -> str | None:
     """Folder of the latest published version, or None if nothing was published."""
     log = published_log_path(warehouse_root)
     try:
         records = spark.read.schema("version string, path string").json(f"{log}/*")
-    except Exception:
+    except AnalysisException:
         return None
     top = records.orderBy(F.desc("version")).limit(1).collect()
     return top[0]["path"] if top else None

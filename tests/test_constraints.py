@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from evmart.operators.constraints import rule_catalog
 from evmart.plans import validation as V
-from evmart.plans.warehouse import published_tables, stage_warehouse
+from evmart.plans.warehouse import published_tables, published_versions, stage_warehouse
 from evmart.schema import INCOME_RESPONSES_SCHEMA
 
 
@@ -132,6 +132,8 @@ def test_build_publishes_or_keeps_the_previous_tables(spark, tmp_path):
     assert [(r.table_name, r.rule) for r in blocked] == [("vehicles", "primary_key")]
     again = published_tables(spark, root)
     assert again["vehicles"].count() == 6
+    versions = published_versions(spark, root).collect()
+    assert len(versions) == 1 and versions[0].income_year == 2022
 
     with pytest.raises(ValueError):
         V.build_warehouse(spark, str(src / "registrations.parquet"), str(src / "income_responses.parquet"), root, year=2009)

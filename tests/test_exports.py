@@ -155,3 +155,20 @@ def test_registration_csv_line_numbers_survive_many_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == [(i + 2, i) for i in range(2000)]
+
+
+def test_command_line_without_a_publication_and_report_to_csv(spark, tmp_path, capsys):
+    from evmart.__main__ import main
+    from evmart.plans.warehouse import latest_published, published_versions
+
+    empty = str(tmp_path / "nothing")
+    assert latest_published(spark, empty) is None
+    assert published_versions(spark, empty).count() == 0
+    assert main(["sql", "SELECT 1", "--warehouse", empty]) == 2
+    data = tmp_path / "data"
+    registrations_df(spark).write.parquet(str(data / "registrations.parquet"))
+    income_df(spark).write.parquet(str(data / "income_responses.parquet"))
+    out = tmp_path / "out"
+    assert main(["report", "cafv_eligibility", "--data", str(data), "--out", str(out)]) == 0
+    assert read_csv(spark, str(out / "cafv_eligibility")).count() == 3
+    assert main(["report", "no_such_job", "--data", str(data)]) == 2

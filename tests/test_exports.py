@@ -172,3 +172,19 @@ def test_command_line_without_a_publication_and_report_to_csv(spark, tmp_path, c
     assert main(["report", "cafv_eligibility", "--data", str(data), "--out", str(out)]) == 0
     assert read_csv(spark, str(out / "cafv_eligibility")).count() == 3
     assert main(["report", "no_such_job", "--data", str(data)]) == 2
+
+
+def test_orders_of_exports_and_reports(spark, small_dir, tmp_path):
+    from evmart import jobs
+
+    counts = [(r.county, r.vehicle_count) for r in jobs.model_count_by_county(spark, small_dir, model="NOMAD").collect()]
+    assert counts and counts == sorted(counts, key=lambda c: (-c[1], c[0] is None, c[0] or ""))
+    top = [(r.vehicle_name, r.average_range) for r in jobs.top_range_models(spark, small_dir, k=10).collect()]
+    assert len(top) == 10 and top == sorted(top, key=lambda t: (-t[1], t[0]))
+    report = jobs.stage_warehouse_csv(spark, small_dir, out_root=str(tmp_path))
+    assert report.count() == 6
+    run = next(p for p in tmp_path.iterdir() if p.name.startswith("run="))
+    zips = []
+    for part in sorted((run / "location.csv").glob("part-*.csv")):
+        zips += [line.split(",")[0] for line in part.read_text().splitlines()[1:]]
+    assert zips == sorted(zips, reverse=True)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evmart.llm.common import number_within, stored, text_slices
-from evmart.llm.words import word_tokenizer
+from evmart.llm.words import lower_words, word_tokenizer
 
 PIECES = "doc_id {id}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 #: Sequences that one document fills alone are numbered apart from the shared ones: this many per document.
@@ -137,7 +137,7 @@ def token_table(docs: DataFrame, tokenizer_path: str | None, end_id: int) -> Dat
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_tokenizer(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         for batch in text_slices(batches, "text"):
-            texts = [(t or "").encode().split() for t in batch.column("text").to_pylist()]
+            texts = [lower_words(t) for t in batch.column("text").to_pylist()]
             ids = [np.frombuffer(x, "<u4") for x in words.lookup(texts)]
             ids = [np.append(x, np.uint32(end_id)) for x in ids]
             packed = [(x.astype("<u2") if x.max() < 1 << 16 else x).tobytes() for x in ids]
@@ -154,8 +154,8 @@ def pack_documents(docs: DataFrame, capacity: int = 4096, tokenizer_path: str |
 
     ``docs`` needs doc_id and text; other columns are not read. A null or
     empty text is a document of the end token alone. Repeated rows are
-    documents of their own. ``tokenizer_path`` is a tokenizer file that keeps
-    tokens within words, by default ``word_bpe_49k.json`` in TOKENIZER_DIR.
+    documents of their own. ``tokenizer_path`` is a tokenizer file that
+    lower-cases and keeps tokens within words, by default ``word_bpe_49k.json`` in TOKENIZER_DIR.
 
     Returns one row per piece: doc_id, start (the document's tokens before
     it), length, ids (unsigned 32-bit, little-endian), doc_tokens,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
 from functools import cache
 from itertools import chain
@@ -10,10 +11,14 @@ from itertools import chain
 import numpy as np
 
 
+#: A full stop or comma after an ASCII letter or digit and before white space: a tokenizer's group of its own.
+STOP = re.compile(rb"(?<=[a-z0-9])[.,](?=[\x20\x09-\x0D]|$)")
+
+
 class WordTable:
     """Remembers what ``encode`` gives for each word, up to ``limit`` words beyond those in hand."""
 
-    def __init__(self, encode: Callable[[list], list[bytes]], limit: int = 300_000):
+    def __init__(self, encode: Callable[[list], list[bytes]], limit: int = 400_000):
         self.encode, self.limit, self.known = encode, limit, {}
 
     def lookup(self, texts: list[list]) -> list[bytes]:
@@ -26,11 +31,16 @@ class WordTable:
         return [b"".join(map(self.known.__getitem__, text)) for text in texts]
 
 
+def lower_words(text: str | None) -> list[bytes]:
+    """A text's words for a lower-casing tokenizer, with closing stops and commas apart: far fewer distinct ones."""
+    return STOP.sub(rb" \g<0>", (text or "").encode().lower()).split()
+
+
 @cache
 def word_tokenizer(path: str) -> WordTable:
-    """A table over a tokenizer file that never joins tokens across white space.
+    """A table over a tokenizer file that lower-cases, drops white space and keeps tokens within words.
 
-    Texts may then be cut at ASCII white space and encoded word by word.
+    Texts may then be cut into ``lower_words`` and encoded word by word.
     Codes are unsigned 32-bit ids, little-endian.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"

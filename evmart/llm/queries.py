@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evmart.llm.byte_bpe import decode_ids, encode_texts
 from evmart.llm.common import table
 from evmart.llm.exact_dedup import exact_duplicates
 from evmart.llm.packing import pack_documents
@@ -28,3 +29,15 @@ def shard_corpus(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents whose texts are equal but for white space, and which one of each group stays."""
     return exact_duplicates(table(spark, folder, "documents"))
+
+
+def encode_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of all documents, with digests of their ids and of the text that the ids decode to."""
+    coded = decode_ids(encode_texts(table(spark, folder, "documents")))
+    decimal = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(decimal.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

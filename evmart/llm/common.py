@@ -1,8 +1,7 @@
-"""Helpers the operations share: work tables, numbering within large groups, slices of Arrow batches."""
+"""Helpers the operations share: numbering within large groups, slices of Arrow batches."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -10,24 +9,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from evmart.session import work_path
-
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to a new table in the shared work folder and read it back.
-
-    What follows no longer depends on how the rows were made: a lost executor
-    costs the tasks it ran, not the stages before them.
-    """
-    path = work_path(rows.sparkSession, "tables", uuid.uuid4().hex)
-    rows.write.option("compression", "zstd").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

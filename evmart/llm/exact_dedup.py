@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from evmart.llm.common import shuffle_partitions, stored
+from evmart.llm.common import shuffle_partitions
+from evmart.session import stored
 
 #: Stands for the missing partner of a last block; names are never this small.
 NONE = -(1 << 62)

@@ -25,8 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evmart.llm.common import number_within, stored, text_slices
+from evmart.llm.common import number_within, text_slices
 from evmart.llm.words import lower_words, word_tokenizer
+from evmart.session import stored
 
 PIECES = "doc_id {id}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 #: Sequences that one document fills alone are numbered apart from the shared ones: this many per document.

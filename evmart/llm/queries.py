@@ -10,6 +10,7 @@ from evmart.llm.common import table
 from evmart.llm.exact_dedup import exact_duplicates
 from evmart.llm.packing import pack_documents
 from evmart.llm.sharding import shard_records
+from evmart.llm.simhash import simhash_groups
 
 SHARDS = 16
 
@@ -41,3 +42,9 @@ def encode_corpus(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(decimal.cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints over three-word shingles differ in at most three bits."""
+    groups = simhash_groups(table(spark, folder, "documents"), shingle=3, distance=3)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))

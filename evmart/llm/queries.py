@@ -9,6 +9,7 @@ from evmart.llm.byte_bpe import decode_ids, encode_texts
 from evmart.llm.common import table
 from evmart.llm.exact_dedup import exact_duplicates
 from evmart.llm.packing import pack_documents
+from evmart.llm.page_text import main_text
 from evmart.llm.sharding import shard_records
 from evmart.llm.simhash import simhash_groups
 
@@ -48,3 +49,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose fingerprints over three-word shingles differ in at most three bits."""
     groups = simhash_groups(table(spark, folder, "documents"), shingle=3, distance=3)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of all web pages and its length."""
+    return main_text(table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evmart.llm.byte_bpe import decode_ids, encode_texts
-from evmart.llm.common import table
+from evmart.llm.common import remainder_of_key, table
 from evmart.llm.exact_dedup import exact_duplicates
 from evmart.llm.packing import pack_documents
 from evmart.llm.page_text import main_text
+from evmart.llm.quality import learn_quality
 from evmart.llm.sharding import shard_records
 from evmart.llm.simhash import simhash_groups
 
@@ -54,3 +55,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def article_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of all web pages and its length."""
     return main_text(table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for all documents, learnt without the fifth of them that is held out."""
+    docs, held_out = table(spark, folder, "documents"), remainder_of_key(F.col("doc_id"), 5) == 0
+    model = learn_quality(docs, table(spark, folder, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.column(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

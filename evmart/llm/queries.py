@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from evmart.llm.page_text import main_text
 from evmart.llm.quality import learn_quality
 from evmart.llm.sharding import shard_records
 from evmart.llm.simhash import simhash_groups
+from evmart.llm.vector_dedup import vector_links
+from evmart.llm.warc import archived_pages, write_archives
+from evmart.session import work_path
 
 SHARDS = 16
 
@@ -63,3 +68,17 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = learn_quality(docs, table(spark, folder, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), model.column(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All web pages written to WARC archives in the work folder and read back."""
+    pages, path = table(spark, folder, "pages"), work_path(spark, "archives", uuid.uuid4().hex)
+    write_archives(pages, path)
+    kind = pages.schema["page_id"].dataType
+    return archived_pages(spark, path).withColumns({name: F.col(name).cast(kind) for name in ("page_id", "refers_to")})
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors with a cosine of at least 0.95: how many each links with, and its group."""
+    links = vector_links(table(spark, folder, "embeddings"), threshold=0.95)
+    return links.withColumn("kept", F.col("vec_id") == F.col("component_id"))

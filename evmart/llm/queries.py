@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from evmart.llm.byte_bpe import decode_ids, encode_texts
 from evmart.llm.common import remainder_of_key, table
 from evmart.llm.exact_dedup import exact_duplicates
+from evmart.llm.language_model import score_texts
 from evmart.llm.packing import pack_documents
 from evmart.llm.page_text import main_text
 from evmart.llm.quality import learn_quality
@@ -82,3 +83,9 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Vectors with a cosine of at least 0.95: how many each links with, and its group."""
     links = vector_links(table(spark, folder, "embeddings"), threshold=0.95)
     return links.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of all documents under a model of those that aren't held out, about six in seven."""
+    docs = table(spark, folder, "documents")
+    return score_texts(docs.withColumn("held_out", remainder_of_key(F.col("doc_id"), 7) == 2))

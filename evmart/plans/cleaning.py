@@ -92,18 +92,18 @@ def clean_income(
 ) -> DataFrame:
     """County rows of the chosen response: padded FIPS, year, scaled income, county, state.
 
-    Fails when no response qualifies or when a kept value is not an integer.
+    Fails when no response qualifies, when the chosen one has no row for the year, or when a kept value is not an integer.
     ``divisor`` scales the raw figure (the API reports thousands of dollars
     for line code 1 and dollars for line code 3; the warehouse keeps the
     historical /100 scaling so figures stay comparable between loads).
     """
     year = check_income_year(year)
     chosen = latest_response(responses, year, line_code)
-    if check and chosen.isEmpty():
-        raise ValueError(f"no successful income response for year {year}, line code {line_code}")
     elements = chosen.select(F.explode("BEAAPI.Results.Data").alias("e")).where(
         F.col("e.TimePeriod") == F.lit(str(year))
     )
+    if check and elements.isEmpty():
+        raise ValueError(f"the latest successful income response for year {year}, line code {line_code} has no rows, or there is none")
     return elements.select(
         zero_pad(F.col("e.GeoFips"), 5).alias("fips_code"),
         F.col("e.TimePeriod").alias("income_year"),

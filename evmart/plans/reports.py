@@ -203,9 +203,10 @@ def utility_member_counts(t: Tables) -> DataFrame:
     """Vehicles served by each single utility of the pipe-joined lists.
 
     Fact rows are first counted per utility entry (a handful of rows), and
-    only those counts are split and exploded.
+    only those counts are split and exploded. Utilities that no vehicle has
+    are absent.
     """
-    per_entry = utility_vehicle_counts(t).where(F.col("utility_company_name").isNotNull())
+    per_entry = utility_vehicle_counts(t).where("utility_company_name IS NOT NULL AND vehicle_count > 0")
     pieces = F.array_distinct(F.filter(F.split("utility_company_name", r"\|"), lambda p: p != ""))
     exploded = per_entry.select(F.explode(pieces).alias("utility"), "vehicle_count")
     return exploded.groupBy("utility").agg(F.sum("vehicle_count").alias("vehicle_count"))

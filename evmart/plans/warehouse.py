@@ -230,6 +230,17 @@ def stage_warehouse(
 _STAGED: dict[tuple, StagedWarehouse] = {}
 
 
+def input_state(spark: SparkSession, path: str) -> tuple[str, int]:
+    """A path with a hash of its files' names, sizes and times: another one once the input has changed."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
+    found = []
+    while files.hasNext():
+        file = files.next()
+        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return path, hash(tuple(sorted(found)))
+
+
 def staged_from_paths(
     spark: SparkSession,
     registrations_path: str,
@@ -242,17 +253,18 @@ def staged_from_paths(
 
     Reports over the warehouse all start from the same six tables; staging
     them once (in the session's shared work folder) means each report reads
-    small Parquet tables instead of rebuilding them. ``refresh`` rebuilds
-    after the inputs changed.
+    small Parquet tables instead of rebuilding them. Changed input files are
+    staged anew; ``refresh`` rebuilds in any case.
     """
     app = spark.sparkContext.applicationId
-    key = (app, registrations_path, income_path, int(year), int(line_code))
+    lines = input_state(spark, registrations_path)
+    key = (app, lines, input_state(spark, income_path), int(year), int(line_code))
     if refresh or key not in _STAGED:
         root = work_path(spark, "staged", uuid.uuid4().hex)
         known_clean = None
         if not refresh:
             for other_key, other in _STAGED.items():
-                if other_key[0] == app and other_key[1] == registrations_path:
+                if other_key[0] == app and other_key[1] == lines:
                     known_clean = other.clean
                     break
         _STAGED[key] = stage_warehouse(
@@ -271,8 +283,8 @@ def remember_staged(
     spark: SparkSession, registrations_path: str, income_path: str, staged: StagedWarehouse
 ) -> None:
     """Let later jobs of this session reuse a build staged from these inputs."""
-    key = (spark.sparkContext.applicationId, registrations_path, income_path, int(staged.year), int(staged.line_code))
-    _STAGED.setdefault(key, staged)
+    inputs = (input_state(spark, registrations_path), input_state(spark, income_path))
+    _STAGED[(spark.sparkContext.applicationId, *inputs, int(staged.year), int(staged.line_code))] = staged
 
 
 def staged_clean(spark: SparkSession, registrations_path: str) -> DataFrame:
@@ -282,10 +294,11 @@ def staged_clean(spark: SparkSession, registrations_path: str) -> DataFrame:
     its cleaned lines.
     """
     app = spark.sparkContext.applicationId
-    key = (app, registrations_path, "clean")
+    lines = input_state(spark, registrations_path)
+    key = (app, lines, "clean")
     if key not in _STAGED:
         for other_key, staged in _STAGED.items():
-            if other_key[0] == app and other_key[1] == registrations_path:
+            if other_key[0] == app and other_key[1] == lines:
                 return staged.clean
         root = work_path(spark, "clean", uuid.uuid4().hex)
         clean = _write_read(clean_registrations(read_registrations(spark, registrations_path)), root)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from evmart import jobs
+from evmart.operators.graph import connected_components
 from evmart.plans import geography as G
 from evmart.plans import modeling as M
 
@@ -55,6 +56,12 @@ def test_components_match_union_find_on_a_long_chain(spark):
     assert got[("WA", "County 11")] == (("WA", "County 00"), 12)
 
 
+def test_components_of_a_very_long_chain(spark):
+    links = spark.range(3000).selectExpr("id AS a", "id + 1 AS b")
+    got = connected_components(links, "a", "b")
+    assert got.count() == 3001 and got.where("component != 0").isEmpty()
+
+
 def test_components_on_sample_tables(spark, small_dir):
     clean = jobs.clean_registrations(spark, small_dir).where("county is not null and state is not null")
     pairs = [(r.postal_code, (r.state, r.county)) for r in clean.select("postal_code", "state", "county").distinct().collect()]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+from datetime import datetime
 
 import pytest
 from builders import income_df, registrations_df
@@ -188,3 +189,26 @@ def test_orders_of_exports_and_reports(spark, small_dir, tmp_path):
     for part in sorted((run / "location.csv").glob("part-*.csv")):
         zips += [line.split(",")[0] for line in part.read_text().splitlines()[1:]]
     assert zips == sorted(zips, reverse=True)
+
+
+@pytest.mark.parametrize("text, reason", [
+    ("SELECT 1) t JOIN (SELECT 2", "syntax_error"),
+    ("vehicles", "syntax_error"),
+    ("SHOW TABLES", "not_a_query"),
+    ("USE default", "not_a_query"),
+    ("SELECT * FROM text.`/any/file`", "unresolved"),
+    ("SELECT * FROM other.secrets", "unresolved"),
+    ("SELECT make FROM vehicle_types WHERE make IN (SELECT a FROM other.secrets)", "unresolved"),
+    ("WITH m AS (SELECT make FROM vehicle_types) SELECT * FROM m", None),
+])
+def test_only_queries_over_the_warehouse_pass(spark, text, reason):
+    assert X.vet_statement(X._schema_views(spark), text) == reason
+
+
+def test_a_failing_request_leaves_the_others_running(spark, staged, tmp_path):
+    # Made-up requests: a nested column, a cast that fails while running, and a plain query.
+    texts = ["SELECT array(1, 2) AS a", "SELECT CAST(make AS INT) AS n FROM vehicle_types", "SELECT make FROM vehicle_types"]
+    rows = [(i, datetime(2024, 1, 1), f"out{i}", text) for i, text in enumerate(texts)]
+    requests = spark.createDataFrame(rows, "request_id long, submitted_at timestamp, export_name string, query_text string")
+    got = X.run_export_requests(spark, requests, staged.root, str(tmp_path / "runs"))
+    assert {r.request_id: r.rows_written for r in got.collect()} == {0: 1, 1: None, 2: 5}

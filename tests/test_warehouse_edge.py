@@ -6,9 +6,11 @@ from decimal import Decimal
 
 import pytest
 from builders import EDGE_LINES, income_df, registrations_df
+from pyspark.sql import functions as F
 
 from evmart.plans import reports as Q
-from evmart.plans.warehouse import stage_warehouse
+from evmart.plans.cleaning import clean_income
+from evmart.plans.warehouse import input_state, stage_warehouse
 
 
 @pytest.fixture(scope="module")
@@ -114,3 +116,22 @@ def test_both_ways_of_removing_repeated_lines_agree(spark, small_dir):
     a = clean_registrations(raw, "rows").orderBy("source_file", "source_line").collect()
     b = clean_registrations(raw, "keys").orderBy("source_file", "source_line").collect()
     assert a == b
+
+
+def test_utilities_without_vehicles_have_no_member_count(staged):
+    assert "ORPHAN POWER" not in {r.utility for r in Q.utility_member_counts(staged.tables).collect()}
+
+
+def test_an_income_response_without_rows_stops_the_build(spark):
+    empty = income_df(spark).withColumn("BEAAPI", F.col("BEAAPI").withField("Results.Data", F.slice("BEAAPI.Results.Data", 1, 0)))
+    with pytest.raises(ValueError, match="no rows"):
+        clean_income(empty, 2022)
+
+
+def test_changed_input_files_are_another_input(spark, tmp_path):
+    path = str(tmp_path / "lines")
+    spark.range(3).write.parquet(path)
+    before = input_state(spark, path)
+    assert input_state(spark, path) == before
+    spark.range(2).write.mode("append").parquet(path)
+    assert input_state(spark, path) != before

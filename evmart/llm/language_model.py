@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evmart.llm.common import shuffle_partitions, text_slices
+from evmart.session import stored
 
 #: Ends every text and comes before its first word; no word holds a blank.
 END = b" "
@@ -113,6 +114,7 @@ def learn_words(docs: DataFrame) -> Model:
         yield flush()
 
     counts = docs.where("NOT held_out").select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    counts = stored(counts)
     # Words with a share of the tokens: at most 10,000, whatever the corpus.
     by_size = counts.groupBy(F.floor(F.log2("n")).alias("size")).agg(
         F.sum("n").alias("total"), F.count("*").alias("distinct"), F.count_if(F.col("n") == 1).alias("once")
@@ -137,7 +139,7 @@ def score_texts(docs: DataFrame, block_bytes: int = 16_000_000) -> DataFrame:
     docs = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
     model = learn_words(docs)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = max(2 * shuffle_partitions(docs.sparkSession), math.ceil(size / block_bytes))
+    count = max(shuffle_partitions(docs.sparkSession), math.ceil(size / block_bytes))
     blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int"))
 
     def request(group: pa.Table) -> pa.Table:

@@ -134,7 +134,7 @@ def test_quality_is_learnt(spark, docs):
 
 
 def test_texts_like_the_training_texts_are_likelier(spark, docs):
-    found = score_texts(docs.withColumn("held_out", F.col("doc_id") >= len(TEXTS))).toPandas().set_index("doc_id")
+    found = score_texts(docs.withColumn("held_out", F.col("doc_id") >= len(TEXTS))).toPandas().set_index("doc_id").sort_index()
     assert len(found) == 2 * len(TEXTS) and (found["score"] <= 0).all()
     assert (found["n_known"] == found["n_tokens"]).all()
     assert found.loc[0, "n_tokens"] == 1 and found.loc[3, "train_tokens"] == found.loc[: len(TEXTS) - 1, "n_tokens"].sum()

@@ -1,13 +1,16 @@
 """Command line: build the warehouse, run a report, or query the published tables.
 
     python -m evmart build  --data DIR --warehouse DIR [--year 2022]
+    python -m evmart build  --registrations CSV_FILES --income JSON_FILES --warehouse DIR [--year 2022] [--keep-keys]
     python -m evmart report NAME --data DIR [--out DIR] [--param key=value ...]
     python -m evmart sql "SELECT ..." --warehouse DIR [--export NAME --out DIR]
 
 ``build`` prints the constraint summary of the load and says whether it was
-published. ``report`` runs any job of ``evmart.jobs`` and shows its rows, or
+published; with ``--keep-keys`` members of the published dimensions keep their
+keys. ``report`` runs any job of ``evmart.jobs`` and shows its rows, or
 writes them as CSV under ``--out``. ``sql`` runs one read-only query over the
-latest published tables.
+latest published tables. An export replaces an earlier one of its name; the
+folder that holds it is printed.
 """
 
 from __future__ import annotations
@@ -16,8 +19,9 @@ import argparse
 import sys
 
 from evmart import jobs
-from evmart.operators.csv_export import write_csv
+from evmart.operators.csv_export import replace_export
 from evmart.plans.exports import RefusedQuery, export_query, query
+from evmart.plans.validation import build_warehouse
 from evmart.plans.warehouse import latest_published
 from evmart.session import default_session
 
@@ -34,7 +38,10 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="evmart", description=__doc__, formatter_class=argparse.RawTextHelpFormatter)
     sub = parser.add_subparsers(dest="command", required=True)
     build = sub.add_parser("build", help="full refresh of the warehouse")
-    build.add_argument("--data", required=True)
+    build.add_argument("--data")
+    build.add_argument("--registrations")
+    build.add_argument("--income")
+    build.add_argument("--keep-keys", action="store_true")
     build.add_argument("--warehouse", required=True)
     build.add_argument("--year", type=int, default=jobs.YEAR)
     report = sub.add_parser("report", help="run one job")
@@ -53,7 +60,11 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = default_session()
     if args.command == "build":
-        summary = jobs.build_warehouse(spark, args.data, year=args.year, warehouse_root=args.warehouse)
+        if not args.data and not (args.registrations and args.income):
+            parser.error("build needs --data, or --registrations and --income")
+        lines = args.registrations or jobs.registrations_path(args.data)
+        income = args.income or jobs.income_path(args.data)
+        summary = build_warehouse(spark, lines, income, args.warehouse, args.year, keep_keys=args.keep_keys)
         summary.where("violations > 0").show(60, truncate=False)
         print("published:", latest_published(spark, args.warehouse) or "nothing")
         return 0
@@ -64,7 +75,7 @@ def main(argv: list[str] | None = None) -> int:
             return 2
         result = job(spark, args.data, **_params(args.param))
         if args.out:
-            write_csv(result, f"{args.out.rstrip('/')}/{args.name}")
+            print(replace_export(result, args.out, args.name))
         else:
             result.show(args.rows, truncate=False)
         return 0

@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evmart.operators.csv_export import read_export
 from evmart.plans import cleaning as C
 from evmart.plans import exports as X
 from evmart.plans import geography as G
@@ -23,15 +24,19 @@ from evmart.plans import modeling as M
 from evmart.plans import registrations as R
 from evmart.plans import reports as Q
 from evmart.plans import validation as V
+from evmart.plans import versions as D
 from evmart.plans.cleaning import DEFAULT_INCOME_YEAR, DEFAULT_LINE_CODE
 from evmart.plans.warehouse import (
+    DIMENSIONS,
     StagedWarehouse,
     clean_declared,
+    dimension,
     income_declared,
     staged_clean,
     staged_from_paths,
     warehouse_declared,
 )
+from evmart.schema import WAREHOUSE_DATABASE
 from evmart.session import work_path
 from evmart.streaming import merge_vehicle_changes, vehicle_table, vehicle_table_columns
 from evmart.sources import income_elements as _income_elements
@@ -44,6 +49,10 @@ def registrations_path(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/registrations.parquet"
 
 
+def previous_registrations_path(data_dir: str) -> str:
+    return f"{data_dir.rstrip('/')}/previous_registrations.parquet"
+
+
 def income_path(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/income_responses.parquet"
 
@@ -68,16 +77,9 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged_clean(spark, registrations_path(data_dir))
 
 
-def _out(spark: SparkSession, out_root: str | None, kind: str) -> str:
-    """A new folder for one run's output: under ``out_root`` if given, else in the work area.
-
-    Exports never write over earlier ones; each run gets its own folder, named
-    so that folders sort in run order.
-    """
-    run = _dt.datetime.now(_dt.UTC).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-    if out_root is None:
-        return work_path(spark, kind, run)
-    return f"{out_root.rstrip('/')}/run={run}"
+def _dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A dimension built from the registrations alone."""
+    return warehouse_declared(dimension(_clean(spark, data_dir), name), name)
 
 
 # ------------------------------------------------------------------ cleaning and the six tables
@@ -104,16 +106,16 @@ def location_info(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataF
     return warehouse(spark, data_dir, year).declared("location_info")
 
 
-def vehicle_types(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
-    return warehouse(spark, data_dir, year).declared("vehicle_types")
+def vehicle_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dimension(spark, data_dir, "vehicle_types")
 
 
-def cafv_eligibility(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
-    return warehouse(spark, data_dir, year).declared("cafv_eligibility")
+def cafv_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dimension(spark, data_dir, "cafv_eligibility")
 
 
-def utility_companies(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
-    return warehouse(spark, data_dir, year).declared("utility_companies")
+def utility_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dimension(spark, data_dir, "utility_companies")
 
 
 def fact_vehicles(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
@@ -147,12 +149,46 @@ def constraint_summary(spark: SparkSession, data_dir: str, year: int = YEAR) ->
     return V.summary_report(spark, warehouse(spark, data_dir, year))
 
 
-def build_warehouse(
-    spark: SparkSession, data_dir: str, year: int = YEAR, warehouse_root: str | None = None
+def _trial_root(spark: SparkSession) -> str:
+    return work_path(spark, "warehouse", uuid.uuid4().hex)
+
+
+def build_warehouse(spark: SparkSession, data_dir: str, year: int = YEAR, warehouse_root: str | None = None) -> DataFrame:
+    """Full refresh into ``warehouse_root``; returns the constraint summary of the build.
+
+    Without ``warehouse_root`` it is a trial in the work area that leaves the catalog's tables alone.
+    """
+    root, database = warehouse_root or _trial_root(spark), WAREHOUSE_DATABASE if warehouse_root else None
+    return V.build_warehouse(spark, registrations_path(data_dir), income_path(data_dir), root, year, database=database)
+
+
+def build_warehouse_from_files(
+    spark: SparkSession, registrations: str, income: str, year: int = YEAR, warehouse_root: str | None = None
 ) -> DataFrame:
-    """Full refresh into ``warehouse_root``; returns the constraint summary of the build."""
-    root = warehouse_root if warehouse_root is not None else work_path(spark, "warehouse", uuid.uuid4().hex)
-    return V.build_warehouse(spark, registrations_path(data_dir), income_path(data_dir), root, year)
+    """Full refresh from the extract's CSV files and JSON income responses; returns the vehicles table as built."""
+    root, database = warehouse_root or _trial_root(spark), WAREHOUSE_DATABASE if warehouse_root else None
+    return V.refresh_warehouse(spark, registrations, income, root, year, database=database).declared("vehicles")
+
+
+def publish_with_quarantine(spark: SparkSession, data_dir: str, year: int = YEAR, warehouse_root: str | None = None) -> DataFrame:
+    """Load the lines that can be loaded; returns those set aside, with the reason."""
+    root, database = warehouse_root or _trial_root(spark), WAREHOUSE_DATABASE if warehouse_root else None
+    return V.publish_with_quarantine(spark, _raw(spark, data_dir), _responses(spark, data_dir), root, year, database=database)
+
+
+def refresh_keeping_keys(spark: SparkSession, data_dir: str, year: int = YEAR, warehouse_root: str | None = None) -> DataFrame:
+    """Refresh a warehouse built from the previous extract; its dimension members keep their keys. Returns the vehicles table."""
+    root, database = warehouse_root or _trial_root(spark), WAREHOUSE_DATABASE if warehouse_root else None
+    first = staged_from_paths(spark, previous_registrations_path(data_dir), income_path(data_dir), year)
+    income = C.clean_income(_responses(spark, data_dir), year)
+    refreshed = V.load_warehouse(spark, _raw(spark, data_dir), income, root, year, database=database, keep_keys_of=first.tables)
+    return refreshed.declared("vehicles")
+
+
+def warehouse_diff(spark: SparkSession, data_dir: str, year_before: int = YEAR - 1, year: int = YEAR) -> DataFrame:
+    """What changed from the previous extract and income year to the present ones, table by table."""
+    before = staged_from_paths(spark, previous_registrations_path(data_dir), income_path(data_dir), year_before)
+    return D.warehouse_diff(before.tables, warehouse(spark, data_dir, year).tables)
 
 
 # ------------------------------------------------------------------ audits
@@ -220,13 +256,12 @@ def top_range_models(spark: SparkSession, data_dir: str, year: int = YEAR, k: in
     return Q.top_range_models(warehouse(spark, data_dir, year).tables, k)
 
 
-def types_by_make(spark: SparkSession, data_dir: str, make: str = "FORD", year: int = YEAR) -> DataFrame:
-    w = warehouse(spark, data_dir, year)
-    return warehouse_declared(Q.types_by_make(w.tables, make), "vehicle_types")
+def types_by_make(spark: SparkSession, data_dir: str, make: str = "FORD") -> DataFrame:
+    return Q.types_by_make({"vehicle_types": vehicle_types(spark, data_dir)}, make)
 
 
-def models_by_make(spark: SparkSession, data_dir: str, make: str = "TESLA", year: int = YEAR) -> DataFrame:
-    return Q.models_by_make(warehouse(spark, data_dir, year).tables, make)
+def models_by_make(spark: SparkSession, data_dir: str, make: str = "TESLA") -> DataFrame:
+    return Q.models_by_make({"vehicle_types": vehicle_types(spark, data_dir)}, make)
 
 
 def county_model_counts(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
@@ -376,9 +411,29 @@ def county_label_mismatches(spark: SparkSession, data_dir: str, year: int = YEAR
     return R.county_label_mismatches(w.clean, w.income)
 
 
+def county_fleet_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.county_fleet_changes(read_registrations(spark, previous_registrations_path(data_dir)), _raw(spark, data_dir))
+
+
+def repair_vehicle_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.repair_vehicle_names(_raw(spark, data_dir))
+
+
+def release_anonymous_counts(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    return R.release_anonymous_counts(_clean(spark, data_dir), k)
+
+
 # ------------------------------------------------------------------ income history
 
 
+def ev_adoption_by_county(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    return H.ev_adoption_by_county(warehouse(spark, data_dir, year).tables, _responses(spark, data_dir), year)
+
+
+def ev_profile_by_income_band(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    return H.ev_profile_by_income_band(warehouse(spark, data_dir, year).tables, _responses(spark, data_dir), year)
+
+
 def income_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return _income_elements(_responses(spark, data_dir))
 
@@ -413,11 +468,26 @@ def income_asof_model_year(spark: SparkSession, data_dir: str, line_code: int =
 def export_table_csv(
     spark: SparkSession, data_dir: str, table: str = "utility_companies", year: int = YEAR, out_root: str | None = None
 ) -> DataFrame:
-    return X.export_table_csv(warehouse(spark, data_dir, year).tables, table, _out(spark, out_root, "exports"))
+    tables = {table: _dimension(spark, data_dir, table)} if table in DIMENSIONS else warehouse(spark, data_dir, year).tables
+    return X.export_table_csv(tables, table, out_root or work_path(spark, "exports"))
 
 
 def stage_warehouse_csv(spark: SparkSession, data_dir: str, year: int = YEAR, out_root: str | None = None) -> DataFrame:
-    return X.stage_warehouse_csv(spark, warehouse(spark, data_dir, year).tables, _out(spark, out_root, "staging_csv"))
+    return X.stage_warehouse_csv(spark, warehouse(spark, data_dir, year).tables, out_root or work_path(spark, "staging_csv"))
+
+
+VEHICLE_INCOME = """
+SELECT v.dol_vehicle_id, t.model_year, i.income_year, i.percapita_income
+FROM vehicles v JOIN vehicle_types t USING (vehicle_type_id) JOIN county_income i ON v.fips_code = i.fips_code
+"""
+
+
+def replace_export(spark: SparkSession, data_dir: str, years: tuple[int, ...] = (YEAR - 1, YEAR), out_root: str | None = None) -> DataFrame:
+    """Export each vehicle's county income for one year after the other under one name; returns what the name then holds."""
+    root, name = out_root or work_path(spark, "exports"), "vehicle_income"
+    for year in years:
+        X.export_query(spark, VEHICLE_INCOME, name, warehouse(spark, data_dir, year).root, root)
+    return read_export(spark, root, name, "dol_vehicle_id string, model_year string, income_year string, percapita_income decimal(10,2)")
 
 
 def vet_export_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -427,7 +497,7 @@ def vet_export_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_export_requests(spark: SparkSession, data_dir: str, year: int = YEAR, out_root: str | None = None) -> DataFrame:
     requests = read_export_requests(spark, export_requests_path(data_dir))
     staged = warehouse(spark, data_dir, year)
-    return X.run_export_requests(spark, requests, staged.root, _out(spark, out_root, "export_requests"))
+    return X.run_export_requests(spark, requests, staged.root, out_root or work_path(spark, "export_requests"))
 
 
 # ------------------------------------------------------------------ structure, hot spots, imputation

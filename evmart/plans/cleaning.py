@@ -20,8 +20,8 @@ from evmart.functions import (
     state_from_label,
     zero_pad,
 )
-from evmart.operators.lookup import BROADCAST_ROW_LIMIT, broadcast_if_small
-from evmart.session import ensure_work_dir
+from evmart.operators.lookup import broadcast_if_small
+from evmart.session import stored
 from evmart.sources.income import with_request_keys
 
 FIRST_INCOME_YEAR = 2010
@@ -116,47 +116,29 @@ def clean_income(
 LINE_KEY = ["source_file", "source_line"]
 
 
-def remove_repeated_lines(raw: DataFrame, strategy: str = "auto") -> DataFrame:
+def remove_repeated_lines(raw: DataFrame) -> DataFrame:
     """One row per (source_file, source_line); a line read twice is kept once (its copies are identical).
 
-    Two plans give the same rows:
+    The repeated lines are found from the two key columns alone. All other
+    lines pass through without being moved.
+    """
+    repeated = stored(raw.groupBy(*LINE_KEY).count().where(F.col("count") > 1).select(*LINE_KEY))
+    once = raw.join(repeated, LINE_KEY, "left_anti")
+    return once.unionByName(raw.join(repeated, LINE_KEY, "left_semi").distinct())
 
-    * ``"rows"``: hash-partition whole rows on the line key (near-unique, so no
-      partition is hot) and drop copies inside each partition.
-    * ``"keys"``: find the repeated keys by shuffling only the two key columns,
-      broadcast them, pass every other line through a broadcast anti-join
-      without moving it, and de-duplicate only the repeated lines. This moves
-      a fraction of the bytes, so it is the plan for inputs of many files; if
-      the repeated keys are too many to broadcast, it falls back to ``"rows"``.
 
-    ``"auto"`` picks ``"keys"`` when the scan already has at least as many
-    partitions as a shuffle would, and ``"rows"`` otherwise (few large files
-    give too few scan tasks to do the pass-through work).
-    """
-    spark = raw.sparkSession
-    if strategy == "auto":
-        scan_parts = raw.rdd.getNumPartitions()
-        strategy = "keys" if scan_parts >= int(spark.conf.get("spark.sql.shuffle.partitions")) else "rows"
-    if strategy == "keys":
-        ensure_work_dir(spark)
-        repeated = raw.groupBy(*LINE_KEY).count().where(F.col("count") > 1).select(*LINE_KEY).checkpoint(eager=True)
-        if repeated.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
-            keys = F.broadcast(repeated)  # counted just above, within the broadcast limit
-            once = raw.join(keys, LINE_KEY, "left_anti")
-            twice = raw.join(keys, LINE_KEY, "left_semi").distinct()
-            return once.unionByName(twice)
-    return raw.repartition(*LINE_KEY).distinct()
-
-
-def clean_registrations(raw: DataFrame, dedupe_strategy: str = "auto") -> DataFrame:
-    """One normalised row per registration line that has a ZIP code.
-
-    A line read twice is one line (see ``remove_repeated_lines``).
+def clean_registrations(raw: DataFrame) -> DataFrame:
+    """One normalised row per registration line that has a ZIP code; a line read twice is one line."""
+    return normalised(remove_repeated_lines(raw.where(F.col("postal_code").isNotNull())))
+
+
+def normalised(lines: DataFrame) -> DataFrame:
+    """Registration lines in the form that the warehouse is built from.
+
     Codes become integer text (leading zeros go), the VIN is masked and the
     location point is split into longitude and latitude. A kept line without
     a census tract stops the job.
     """
-    lines = remove_repeated_lines(raw.where(F.col("postal_code").isNotNull()), dedupe_strategy)
     tract = F.col("census_tract_2020")
     return lines.select(
         "source_file",

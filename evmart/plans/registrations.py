@@ -10,7 +10,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -18,8 +18,9 @@ from pyspark.sql.functions import pandas_udf
 from evmart.operators.lookup import broadcast_if_small
 from evmart.plans.cleaning import remove_repeated_lines
 from evmart.schema import REGISTRATION_COLUMNS
+from evmart.session import stored
 
-CONTENT_COLUMNS = [c for c in REGISTRATION_COLUMNS if c not in ("source_file", "source_line")]
+ID = "dol_vehicle_id"
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
@@ -28,19 +29,21 @@ def distinct_lines(raw: DataFrame) -> DataFrame:
 
 
 def repeated_vehicle_ids(raw: DataFrame) -> DataFrame:
-    """Vehicle IDs found on two or more lines, how many contents they have, and their first line."""
-    lines = distinct_lines(raw)
-    # The distinct count is planned as an aggregate on (vehicle, content)
-    # first, so a vehicle with many lines is spread over tasks before it is
-    # counted; nulls inside the content compare equal.
-    content = F.struct(*[F.col(c) for c in CONTENT_COLUMNS if c != "dol_vehicle_id"])
-    per_id = lines.groupBy("dol_vehicle_id").agg(
-        F.count("*").alias("lines"),
-        F.count_distinct(content).alias("distinct_contents"),
-        F.min(F.struct("source_file", "source_line")).alias("_first"),
+    """Vehicle IDs found on two or more lines, how many contents they have, and their first line.
+
+    The IDs are found from their lines' positions alone; contents are then compared for these few only.
+    """
+    positions = raw.select(ID, "source_file", "source_line").distinct()
+    repeated = stored(
+        positions.groupBy(ID)
+        .agg(F.count("*").alias("lines"), F.min(F.struct("source_file", "source_line")).alias("_first"))
+        .where(F.col("lines") >= 2)
     )
-    return per_id.where(F.col("lines") >= 2).select(
-        "dol_vehicle_id",
+    # Nulls inside the content compare equal.
+    content = F.struct(*[F.col(c) for c in REGISTRATION_COLUMNS if c not in (ID, "source_file", "source_line")])
+    contents = raw.join(repeated.select(ID), ID, "left_semi").groupBy(ID).agg(F.count_distinct(content).alias("distinct_contents"))
+    return repeated.join(contents, ID).select(
+        ID,
         "lines",
         "distinct_contents",
         F.col("_first.source_file").alias("first_file"),
@@ -49,15 +52,83 @@ def repeated_vehicle_ids(raw: DataFrame) -> DataFrame:
 
 
 def latest_line_per_vehicle(lines: DataFrame) -> DataFrame:
-    """For each vehicle ID, its last line in file order (all raw columns).
+    """For each vehicle ID, its last line in file order, with all columns of ``lines``.
+
+    Most vehicles have one line, which passes through; only the lines of the
+    others are compared. The result is the same however lines are split:
+    merging a table with new lines, files one at a time or all at once, or a
+    line twice, gives one table.
+    """
+    several = stored(lines.groupBy(ID).agg(F.count("*").alias("_lines")).where("_lines > 1").select(F.col(ID).alias("_several")))
+    repeated = lines[ID].eqNullSafe(several["_several"])
+    others = [c for c in lines.columns if c not in (ID, "source_file", "source_line")]
+    latest = lines.join(several, repeated, "left_semi").groupBy(ID).agg(F.max(F.struct("source_file", "source_line", *others)).alias("_row"))
+    once = lines.join(several, repeated, "left_anti")
+    return once.unionByName(latest.select(ID, "_row.*"))
+
+
+def county_fleet_changes(previous: DataFrame, present: DataFrame) -> DataFrame:
+    """Vehicles added, gone and moved per (state, county) between two extracts.
+
+    Each vehicle counts at its latest line's state and county as written;
+    vehicles are counted per pair of places before places are taken apart.
+    """
+
+    def places(raw: DataFrame, name: str) -> DataFrame:
+        latest = latest_line_per_vehicle(raw.select(ID, "source_file", "source_line", "state", "county"))
+        return latest.select(ID, F.struct("state", "county").alias(name))
+
+    flows = places(previous, "origin").join(places(present, "place"), ID, "full").groupBy("origin", "place").agg(F.count("*").alias("n"))
+    stayed = F.col("origin").eqNullSafe(F.col("place"))
+
+    def counted(where: str, **counts: Column) -> DataFrame:
+        names = ["vehicles_before", "added", "moved_in", "moved_out", "gone", "vehicles_after"]
+        values = [F.when(counts[c], F.col("n")).otherwise(0).alias(c) if c in counts else F.lit(0).alias(c) for c in names]
+        return flows.where(F.col(where).isNotNull()).select(f"{where}.state", f"{where}.county", *values)
+
+    new, lost, always = F.col("origin").isNull(), F.col("place").isNull(), F.lit(True)
+    left = counted("origin", vehicles_before=always, moved_out=~lost & ~stayed, gone=lost)
+    came = counted("place", vehicles_after=always, moved_in=~new & ~stayed, added=new)
+    both = left.unionByName(came)
+    return both.groupBy("state", "county").agg(*[F.sum(c).cast("long").alias(c) for c in both.columns[2:]])
+
+
+def repair_vehicle_names(raw: DataFrame) -> DataFrame:
+    """Lines whose make or model isn't the one that most lines with their VIN pattern have, and that one.
+
+    The pattern is the first eight characters of the VIN, which stand for
+    one model. Pairs without a model can't be right; ties go to the smallest.
+    """
+    names = distinct_lines(raw.select("source_file", "source_line", "vin_1_10", "make", "model"))
+    lines = names.where(F.char_length("vin_1_10") >= 8).withColumn("pattern", F.substring("vin_1_10", 1, 8))
+    counts = lines.where("model IS NOT NULL").groupBy("pattern", "make", "model").agg(F.count("*").alias("n"))
+    right = counts.groupBy("pattern").agg(F.min(F.struct(-F.col("n"), "make", "model")).alias("_best"))
+    right = right.select("pattern", F.col("_best.make").alias("right_make"), F.col("_best.model").alias("right_model"))
+    same = F.col("make").eqNullSafe(F.col("right_make")) & F.col("model").eqNullSafe(F.col("right_model"))
+    return lines.join(right, "pattern").where(~same).select("source_file", "source_line", "make", "model", "right_make", "right_model")
+
+
+def release_anonymous_counts(clean: DataFrame, k: int = 5) -> DataFrame:
+    """Vehicle counts by place and model in which no group has fewer than ``k`` vehicles.
 
-    The maximum of (file, line, content) per ID is associative and
-    idempotent, so the same function merges a table with new lines: applying
-    files one at a time or all at once, or a line twice, gives one result.
+    Groups too small for their ZIP code are counted by county, then by
+    state; what is still too small is one row of level 'none'.
     """
-    packed = F.struct(F.col("source_file"), F.col("source_line"), *[F.col(c) for c in CONTENT_COLUMNS if c != "dol_vehicle_id"])
-    latest = lines.groupBy("dol_vehicle_id").agg(F.max(packed).alias("_row"))
-    return latest.select("dol_vehicle_id", *[F.col(f"_row.{c}").alias(c) for c in REGISTRATION_COLUMNS if c != "dol_vehicle_id"])
+    vehicle = ["model_year", "make", "model"]
+    latest = latest_line_per_vehicle(clean.select(ID, "source_file", "source_line", "postal_code", "state", "county", *vehicle))
+    counts = latest.groupBy("postal_code", "state", "county", *vehicle).agg(F.count("*").alias("n"))
+    levels = {"zip": ["postal_code"], "county": ["state", "county"], "state": ["state"]}
+    level = F.lit(None).cast("string")
+    counts = counts.withColumn("level", level)
+    for name, place in levels.items():
+        left = F.sum(F.when(F.col("level").isNull(), F.col("n"))).over(Window.partitionBy(*place, *vehicle))
+        counts = counts.withColumn("_left", left)
+        counts = counts.withColumn("level", F.when(F.col("level").isNull() & (F.col("_left") >= k), name).otherwise(F.col("level")))
+    counts = counts.withColumn("level", F.coalesce("level", F.lit("none")))
+    shown = {c: [name for name, place in levels.items() if c in place] for c in ("postal_code", "state", "county")}
+    shown |= {c: list(levels) for c in vehicle}
+    keys = [F.when(F.col("level").isin(where), F.col(c)).alias(c) for c, where in shown.items()]
+    return counts.select("level", *keys, "n").groupBy("level", *shown).agg(F.sum("n").alias("vehicle_count"))
 
 
 def city_registrations(clean: DataFrame) -> DataFrame:

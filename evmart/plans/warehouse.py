@@ -19,8 +19,11 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -93,6 +96,34 @@ def utility_companies(clean: DataFrame) -> DataFrame:
     return _first_seen_dimension(clean, "utility", "uc", 3, "utility_company_id", "utility_company_name")
 
 
+#: Dimensions with generated keys, in the order in which the fact table looks them up: builder, key prefix and digits.
+DIMENSIONS = {
+    "vehicle_types": (vehicle_types, "vm", 4),
+    "cafv_eligibility": (cafv_eligibility, "cafv", 1),
+    "utility_companies": (utility_companies, "uc", 3),
+}
+
+
+def dimension(clean: DataFrame, name: str, known: DataFrame | None = None) -> DataFrame:
+    """A dimension with generated keys; the members of ``known`` stay in it and keep theirs.
+
+    New members are numbered after the highest key given, in the order that
+    they would have in a dimension of their own.
+    """
+    build, prefix, digits = DIMENSIONS[name]
+    fresh = build(clean)
+    if known is None:
+        return fresh
+    key, *members = known.columns
+    number = F.substring(key, len(prefix) + 1, 20).cast("long")
+    last = known.agg(F.max(number)).first()[0] or 0
+    given = known.select(*[F.col(m).alias(f"_{m}") for m in members])
+    same = reduce(and_, [fresh[m].eqNullSafe(given[f"_{m}"]) for m in members])
+    new = fresh.join(given, same, "left_anti").withColumn("_order", number)
+    numbered = sequence_numbers(new, [F.col("_order").asc()], "_n")
+    return known.unionByName(numbered.select(format_key(prefix, F.col("_n") + last, digits).alias(key), *members))
+
+
 def county_income(income: DataFrame) -> DataFrame:
     """Every county of the chosen income, with or without vehicles."""
     return income.select("fips_code", "income_year", "percapita_income")
@@ -187,28 +218,31 @@ def _write_read(df: DataFrame, path: str) -> DataFrame:
 def stage_warehouse(
     spark: SparkSession,
     registrations: DataFrame,
-    responses: DataFrame,
+    responses: DataFrame | None,
     root: str,
     year: int = DEFAULT_INCOME_YEAR,
     line_code: int = DEFAULT_LINE_CODE,
     clean: DataFrame | None = None,
+    income: DataFrame | None = None,
+    keep_keys_of: Mapping[str, DataFrame] | None = None,
 ) -> StagedWarehouse:
     """Build all six tables and write them (and the cleaned inputs) under ``root``.
 
     Each written table cuts the lineage, so a lost executor costs at most
     the stage that was running, and later steps read compact Parquet instead
     of recomputing the registrations' shuffle. ``clean`` passes registrations
-    already cleaned and stored from the same input, which are then reused.
+    already cleaned and stored from the same input, which are then reused;
+    ``income`` passes cleaned income instead of ``responses``. Members of the dimensions in
+    ``keep_keys_of`` stay and keep their keys.
     """
     year = check_income_year(year)
-    income = _write_read(clean_income(responses, year, line_code), f"{root}/_income")
+    income = _write_read(clean_income(responses, year, line_code) if income is None else income, f"{root}/_income")
     if clean is None:
         clean = _write_read(clean_registrations(registrations), f"{root}/_clean")
     enriched = enrich(clean, income, known_income_rows=income.count())
+    kept = keep_keys_of or {}
     builders = {
-        "vehicle_types": lambda: vehicle_types(clean),
-        "cafv_eligibility": lambda: cafv_eligibility(clean),
-        "utility_companies": lambda: utility_companies(clean),
+        **{name: lambda n=name: dimension(clean, n, kept.get(n)) for name in DIMENSIONS},
         "county_income": lambda: county_income(income),
         "location_info": lambda: location_info(enriched),
     }
@@ -217,9 +251,8 @@ def stage_warehouse(
     with ThreadPoolExecutor(max_workers=len(builders)) as pool:
         futures = {name: pool.submit(lambda n=name: _write_read(builders[n](), f"{root}/{n}")) for name in builders}
         tables: dict[str, DataFrame] = {name: future.result() for name, future in futures.items()}
-    dims = ["vehicle_types", "cafv_eligibility", "utility_companies"]
-    bounds = {name: tables[name].count() for name in dims}
-    fact = fact_vehicles(enriched, *[tables[name] for name in dims], bounds=bounds)
+    bounds = {name: tables[name].count() for name in DIMENSIONS}
+    fact = fact_vehicles(enriched, *[tables[name] for name in DIMENSIONS], bounds=bounds)
     tables["vehicles"] = _write_read(fact, f"{root}/vehicles")
     counts = {name: df.count() for name, df in tables.items()}
     return StagedWarehouse(
@@ -321,13 +354,14 @@ def published_log_path(warehouse_root: str) -> str:
     return f"{warehouse_root.rstrip('/')}/_published"
 
 
-def publish(spark: SparkSession, staged: StagedWarehouse, warehouse_root: str, database: str = WAREHOUSE_DATABASE) -> str:
+def publish(spark: SparkSession, staged: StagedWarehouse, warehouse_root: str, database: str | None = WAREHOUSE_DATABASE) -> str:
     """Publish a validated build: write the declared tables, then one commit record.
 
     The six tables are written under a new version folder first; only then
     is a one-row commit record added to the publish log. Readers take the
     latest record, so they see either the previous six tables or the new six,
     never a mix, and a run that stops before the record publishes nothing.
+    The catalog's tables then follow, unless ``database`` is None.
     """
     version = _dt.datetime.now(_dt.UTC).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     version_root = f"{warehouse_root.rstrip('/')}/v={version}"
@@ -337,7 +371,8 @@ def publish(spark: SparkSession, staged: StagedWarehouse, warehouse_root: str, d
         [(version, version_root, staged.year, staged.line_code)], "version string, path string, income_year int, line_code int"
     )
     record.coalesce(1).write.mode("errorifexists").json(f"{published_log_path(warehouse_root)}/{version}")
-    register_catalog(spark, version_root, database)
+    if database is not None:
+        register_catalog(spark, version_root, database)
     return version_root
 
 
@@ -374,8 +409,15 @@ def published_tables(spark: SparkSession, warehouse_root: str) -> dict[str, Data
 
 
 def register_catalog(spark: SparkSession, version_root: str, database: str = WAREHOUSE_DATABASE) -> None:
-    """Create the database if absent and point its six tables at a published version."""
+    """Create the database if absent and point its six tables at a published version.
+
+    No table is ever missing on the way; a run that stops part way is made
+    good by the next build, which first points all tables at the latest version.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name in LOAD_ORDER:
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-        spark.catalog.createTable(f"{database}.{name}", path=f"{version_root}/{name}", source="parquet")
+        path = f"{version_root}/{name}"
+        if spark.catalog.tableExists(f"{database}.{name}"):
+            spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{path}'")
+        else:
+            spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")

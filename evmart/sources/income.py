@@ -10,27 +10,27 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from evmart.schema import INCOME_RESPONSE_BODY_SCHEMA, INCOME_RESPONSES_SCHEMA
+from evmart.schema import INCOME_RESPONSES_SCHEMA
 
 
 def read_income_responses(spark: SparkSession, path: str) -> DataFrame:
-    """Read stored responses (Parquet) with their explicit schema."""
-    return spark.read.schema(INCOME_RESPONSES_SCHEMA).parquet(path)
+    """Read saved responses: a Parquet table if ``path`` ends in .parquet, else JSON documents."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(INCOME_RESPONSES_SCHEMA).parquet(path)
+    return read_income_json(spark, path)
 
 
 def read_income_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw API response documents (one JSON document per file).
+    """Read API response documents, one JSON document per file.
 
-    The response id is not part of an API document, so it is derived from the
-    file name's hash; the fetch time is the file's modification time.
+    Where a document doesn't hold its response id and fetch time, they are
+    taken from the file's path (as a hash) and its modification time.
     """
-    schema = T.StructType([T.StructField("BEAAPI", INCOME_RESPONSE_BODY_SCHEMA)])
-    docs = spark.read.schema(schema).option("multiLine", True).json(path)
+    docs = spark.read.schema(INCOME_RESPONSES_SCHEMA).option("multiLine", True).json(path)
     return docs.select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("response_id"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.coalesce("response_id", F.xxhash64(F.col("_metadata.file_path"))).alias("response_id"),
+        F.coalesce("fetched_at", F.col("_metadata.file_modification_time")).alias("fetched_at"),
         "BEAAPI",
     )
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import glob
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from builders import income_df, registrations_df
 
-from evmart.operators.csv_export import read_csv, write_csv
+from evmart.operators.csv_export import current_export, read_csv, read_export, write_csv
 from evmart.plans import exports as X
 from evmart.plans.warehouse import stage_warehouse
 from evmart.schema import EXPORT_REQUESTS_SCHEMA
@@ -35,12 +36,12 @@ def test_csv_quotes_only_where_needed_and_round_trips(spark, tmp_path):
 
 def test_export_table_and_staging_files(spark, staged, tmp_path):
     table = X.export_table_csv(staged.tables, "utility_companies", str(tmp_path))
-    back = read_csv(spark, str(tmp_path / "utility_companies"), "utility_company_id string, utility_company_name string")
+    back = read_export(spark, str(tmp_path), "utility_companies", "utility_company_id string, utility_company_name string")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, table.collect()), key=str)
     report = {r.table_name: r for r in X.stage_warehouse_csv(spark, staged.tables, str(tmp_path / "staging")).collect()}
     assert report["vehicles"].data_rows == 6
     assert report["county_income"].header == "FIPS code,Income Year,PerCapita Income"
-    header = open(glob.glob(str(tmp_path / "staging" / "location.csv" / "part-*.csv"))[0]).readline().strip()
+    header = open(glob.glob(f"{current_export(spark, str(tmp_path / 'staging'), 'location.csv')}/part-*.csv")[0]).readline().strip()
     assert header.startswith("Postal Code,FIPS code,County")
 
 
@@ -61,12 +62,6 @@ def test_registration_csv_reader_keeps_file_order(spark, tmp_path):
     assert df.where("legislative_district = 43 and electric_utility = 'GRID||COOP, INC'").count() == 100
 
 
-def test_split_statements_respects_quotes_and_comments():
-    assert X.split_statements("SELECT 1; SELECT 2") == ["SELECT 1", "SELECT 2"]
-    assert X.split_statements("SELECT ';' AS x -- a; comment\n") == ["SELECT ';' AS x -- a; comment"]
-    assert X.split_statements("/* only; a comment */ ;;") == []
-
-
 def requests_df(spark, rows):
     import datetime as dt
 
@@ -106,7 +101,7 @@ def test_run_writes_the_latest_request_per_name(spark, staged, tmp_path):
     out = X.run_export_requests(spark, requests_df(spark, REQUESTS), staged.root, str(tmp_path))
     got = sorted(tuple(r) for r in out.collect())
     assert got == [(1, "per_utility", 4), (10, "cte", 5), (11, "per_utility", 4)]
-    written = read_csv(spark, str(tmp_path / "per_utility"))
+    written = read_export(spark, str(tmp_path), "per_utility")
     assert written.columns == ["utility_company_id", "n"] and written.count() == 4
     assert staged.tables["utility_companies"].count() == 5
 
@@ -171,7 +166,7 @@ def test_command_line_without_a_publication_and_report_to_csv(spark, tmp_path, c
     income_df(spark).write.parquet(str(data / "income_responses.parquet"))
     out = tmp_path / "out"
     assert main(["report", "cafv_eligibility", "--data", str(data), "--out", str(out)]) == 0
-    assert read_csv(spark, str(out / "cafv_eligibility")).count() == 3
+    assert read_export(spark, str(out), "cafv_eligibility").count() == 3
     assert main(["report", "no_such_job", "--data", str(data)]) == 2
 
 
@@ -184,9 +179,8 @@ def test_orders_of_exports_and_reports(spark, small_dir, tmp_path):
     assert len(top) == 10 and top == sorted(top, key=lambda t: (-t[1], t[0]))
     report = jobs.stage_warehouse_csv(spark, small_dir, out_root=str(tmp_path))
     assert report.count() == 6
-    run = next(p for p in tmp_path.iterdir() if p.name.startswith("run="))
     zips = []
-    for part in sorted((run / "location.csv").glob("part-*.csv")):
+    for part in sorted(Path(current_export(spark, str(tmp_path), "location.csv")).glob("part-*.csv")):
         zips += [line.split(",")[0] for line in part.read_text().splitlines()[1:]]
     assert zips == sorted(zips, reverse=True)
 
@@ -194,6 +188,9 @@ def test_orders_of_exports_and_reports(spark, small_dir, tmp_path):
 @pytest.mark.parametrize("text, reason", [
     ("SELECT 1) t JOIN (SELECT 2", "syntax_error"),
     ("vehicles", "syntax_error"),
+    ("SELECT make FROM vehicle_types /* a /* nested */ comment; */", None),
+    ("SELECT ';' AS x -- a; comment", None),
+    ("/* only; a comment */", "not_a_query"),
     ("SHOW TABLES", "not_a_query"),
     ("USE default", "not_a_query"),
     ("SELECT * FROM text.`/any/file`", "unresolved"),

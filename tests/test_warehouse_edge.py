@@ -104,18 +104,14 @@ def test_keys_do_not_depend_on_partitioning(spark, tmp_path):
         assert sorted(map(tuple, a.tables[name].collect())) == sorted(map(tuple, b.tables[name].collect()))
 
 
-def test_both_ways_of_removing_repeated_lines_agree(spark, small_dir):
-    from evmart.plans.cleaning import clean_registrations, remove_repeated_lines
+def test_lines_read_twice_count_once(spark, small_dir):
+    from evmart.plans.cleaning import remove_repeated_lines
     from evmart.sources import read_registrations
 
     raw = read_registrations(spark, f"{small_dir}/registrations.parquet")
-    by_rows = sorted(map(tuple, remove_repeated_lines(raw, "rows").collect()), key=str)
-    by_keys = sorted(map(tuple, remove_repeated_lines(raw.repartition(16), "keys").collect()), key=str)
-    assert by_rows == by_keys
-    assert len(by_rows) == raw.select("source_file", "source_line").distinct().count() < raw.count()
-    a = clean_registrations(raw, "rows").orderBy("source_file", "source_line").collect()
-    b = clean_registrations(raw, "keys").orderBy("source_file", "source_line").collect()
-    assert a == b
+    once = sorted(map(tuple, remove_repeated_lines(raw).collect()), key=str)
+    assert once == sorted(map(tuple, raw.distinct().collect()), key=str)
+    assert len(once) == raw.select("source_file", "source_line").distinct().count() < raw.count()
 
 
 def test_utilities_without_vehicles_have_no_member_count(staged):

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from evmart.session import ensure_work_dir
+from evmart.session import ensure_work_dir, stored
 
 FILE_ORDER = ("source_file", "source_line")
 
@@ -63,13 +63,13 @@ def sequence_numbers(df: DataFrame, order: Sequence[Column], out_col: str) -> Da
 
 
 def first_row_per_key(df: DataFrame, key: str, order: Sequence[str], payload: Sequence[str]) -> DataFrame:
-    """For each ``key`` value, the payload of its first row in ``order``.
+    """For each ``key`` value, the payload of its first row in ``order`` (file, then line).
 
-    Expressed as an aggregate of the minimum of (order, payload), so each map
-    partition keeps one candidate per key before the shuffle: a key that
-    holds a large share of all rows costs no more than any other key. Ties on
-    the order are broken by the payload, which keeps the result deterministic.
+    The first position per key is found from the key and order columns alone;
+    only the rows at these positions are then compared, as several may share
+    one. Ties are broken by the payload, which keeps the result deterministic.
     """
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in payload])
-    firsts = df.groupBy(key).agg(F.min(packed).alias("_row"))
-    return firsts.select(key, *[F.col("_row")[c].alias(c) for c in payload])
+    firsts = stored(first_appearance(df, [key], order)).withColumnRenamed(key, "_key")
+    first = df[key].eqNullSafe(firsts["_key"]) & (df[order[0]] == firsts["first_file"]) & (df[order[1]] == firsts["first_line"])
+    rows = df.join(firsts, first, "left_semi").groupBy(key).agg(F.min(F.struct(*payload)).alias("_row"))
+    return rows.select(key, *[F.col("_row")[c].alias(c) for c in payload])

@@ -1,7 +1,7 @@
 """Predicting the electric range of vehicle types whose range was never researched.
 
-The model is a back-off of registration-weighted group means, fitted and
-applied with grouped aggregates and joins: the mean positive range of the
+The model is a back-off of registration-weighted group means, computed from
+one aggregate of the fact table per vehicle type: the mean positive range of the
 same (make, model, ev_type) across model years, else of (make, ev_type),
 else of ev_type, else of all labelled rows. Same-model siblings from other
 years are the closest evidence a type has; coarser groups only fill in
@@ -12,57 +12,35 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from evmart.operators.lookup import broadcast_if_small
+from evmart.session import stored
 
 LEVELS = [["make", "model", "ev_type"], ["make", "ev_type"], ["ev_type"], []]
 
 
-def labelled_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Fact rows with a positive range, with their type's attributes (one row per registration)."""
-    types = broadcast_if_small(tables["vehicle_types"])
-    return (
-        tables["vehicles"]
-        .where(F.col("electric_range") > 0)
-        .join(types, "vehicle_type_id")
-        .select("vehicle_type_id", "model_year", "make", "model", "ev_type", F.col("electric_range").cast("double").alias("y"))
+def range_per_type(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Vehicle types of the fact table with the number of known ranges and their sum."""
+    known = F.col("electric_range") > 0
+    sums = tables["vehicles"].groupBy("vehicle_type_id").agg(
+        F.count_if(known).alias("labels"), F.coalesce(F.sum(F.when(known, F.col("electric_range"))).cast("double"), F.lit(0.0)).alias("range")
     )
+    return stored(sums.join(tables["vehicle_types"], "vehicle_type_id"))
 
 
-def fit_group_means(labels: DataFrame) -> list[DataFrame]:
-    """One small table of means per back-off level."""
-    fitted = []
-    for i, keys in enumerate(LEVELS):
-        grouped = labels.groupBy(*keys) if keys else labels.groupBy()
-        fitted.append(grouped.agg((F.sum("y") / F.count("y")).alias(f"_m{i}")))
-    return fitted
+def with_predictions(types: DataFrame) -> DataFrame:
+    """Add ``predicted_range`` to every type: the mean of the finest level that has a known range, or 0.
 
-
-def predict(types: DataFrame, fitted: list[DataFrame]) -> DataFrame:
-    """Add ``predicted_range`` to rows holding make, model and ev_type: the finest level that has a mean."""
-    out = types
-    for i, (keys, means) in enumerate(zip(LEVELS, fitted)):
-        if keys:
-            renamed = broadcast_if_small(means.withColumnsRenamed({k: f"_k{i}_{k}" for k in keys}))
-            cond = None
-            for k in keys:
-                term = out[k].eqNullSafe(renamed[f"_k{i}_{k}"])
-                cond = term if cond is None else cond & term
-            out = out.join(renamed, cond, "left").drop(*[f"_k{i}_{k}" for k in keys])
-        else:
-            overall = means.first()[f"_m{i}"]
-            out = out.withColumn(f"_m{i}", F.lit(overall).cast("double"))
-    means_cols = [f"_m{i}" for i in range(len(LEVELS))]
-    guess = F.coalesce(*[F.col(c) for c in means_cols], F.lit(0.0))
-    return out.withColumn("predicted_range", F.greatest(guess, F.lit(0.0))).drop(*means_cols)
+    There is one row per vehicle type, which one task can hold.
+    """
+    means = []
+    for keys in LEVELS:
+        group = Window.partitionBy(*keys)
+        means.append(F.try_divide(F.sum("range").over(group), F.sum("labels").over(group)))
+    return types.withColumn("predicted_range", F.coalesce(*means, F.lit(0.0)))
 
 
 def impute_missing_range(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Vehicle types used by the fact table with no positive-range row, with a predicted range."""
-    labels = labelled_rows(tables)
-    used = tables["vehicles"].select("vehicle_type_id").distinct()
-    labelled_types = labels.select("vehicle_type_id").distinct()
-    missing = used.join(labelled_types, "vehicle_type_id", "left_anti").join(tables["vehicle_types"], "vehicle_type_id")
-    return predict(missing, fit_group_means(labels)).select("vehicle_type_id", "predicted_range")
+    return with_predictions(range_per_type(tables)).where("labels = 0").select("vehicle_type_id", "predicted_range")

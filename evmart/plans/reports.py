@@ -166,24 +166,20 @@ def make_share_by_county(t: Tables) -> DataFrame:
     return counts.select("state", "county", "make", "vehicle_count", (F.col("vehicle_count") / total).cast("double").alias("share"))
 
 
-def _state_pairs(t: Tables, state: str) -> DataFrame:
-    loc = broadcast_if_small(t["location_info"].where(F.col("state") == state).select("postal_code"))
-    rows = fact_with_types(t).join(loc, "postal_code", "inner")
-    return rows.select("make", "model").distinct()
-
-
-def _pairs_null_safe(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    r = broadcast_if_small(right.select(F.col("make").alias("_mk"), F.col("model").alias("_md")))
-    cond = left["make"].eqNullSafe(r["_mk"]) & left["model"].eqNullSafe(r["_md"])
-    return left.join(r, cond, how).select("make", "model")
+def _pairs_by_state(t: Tables, state_a: str, state_b: str) -> DataFrame:
+    """(make, model) pairs of vehicles in either state, and whether each state has them."""
+    places = t["location_info"].where(F.col("state").isin(state_a, state_b)).select("postal_code", "state")
+    per_type = t["vehicles"].join(places, "postal_code").groupBy("vehicle_type_id", "state").count()
+    states = {"in_a": F.max(F.col("state") == state_a), "in_b": F.max(F.col("state") == state_b)}
+    return per_type.join(t["vehicle_types"], "vehicle_type_id").groupBy("make", "model").agg(*[c.alias(n) for n, c in states.items()])
 
 
 def models_in_state_not_other(t: Tables, state_a: str = DEFAULT_STATE, state_b: str = DEFAULT_OTHER_STATE) -> DataFrame:
-    return _pairs_null_safe(_state_pairs(t, state_a), _state_pairs(t, state_b), "left_anti")
+    return _pairs_by_state(t, state_a, state_b).where("in_a AND NOT in_b").select("make", "model")
 
 
 def models_in_both_states(t: Tables, state_a: str = DEFAULT_STATE, state_b: str = DEFAULT_OTHER_STATE) -> DataFrame:
-    return _pairs_null_safe(_state_pairs(t, state_a), _state_pairs(t, state_b), "left_semi")
+    return _pairs_by_state(t, state_a, state_b).where("in_a AND in_b").select("make", "model")
 
 
 # ------------------------------------------------------------------ utilities

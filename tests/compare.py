@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-INPUT_TABLES = ("registrations", "income_responses", "export_requests")
+INPUT_TABLES = ("registrations", "income_responses", "export_requests", "previous_registrations")
 
 
 def duckdb_connection(data_dir: str) -> duckdb.DuckDBPyConnection:

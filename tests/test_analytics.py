@@ -92,7 +92,8 @@ def test_hot_spots_cover_every_located_registration(spark, small_dir):
 def test_imputation_beats_the_make_and_type_baseline(spark, data_root, folder):
     data_dir = str(data_root / folder)
     tables = jobs.warehouse(spark, data_dir).tables
-    labels = M.labelled_rows(tables)
+    known = tables["vehicles"].where("electric_range > 0").join(tables["vehicle_types"], "vehicle_type_id")
+    labels = known.select("vehicle_type_id", "make", "model", "ev_type", F.col("electric_range").cast("double").alias("y"))
     types = sorted(r.vehicle_type_id for r in labels.select("vehicle_type_id").distinct().collect())
     rng = random.Random(11)
     held = set(rng.sample(types, len(types) // 5))
@@ -100,8 +101,8 @@ def test_imputation_beats_the_make_and_type_baseline(spark, data_root, folder):
     train = labels.join(F.broadcast(held_df), "vehicle_type_id", "left_anti")
     test = labels.join(F.broadcast(held_df), "vehicle_type_id", "left_semi")
 
-    held_types = test.select("vehicle_type_id", "make", "model", "ev_type").distinct()
-    predicted = M.predict(held_types, M.fit_group_means(train)).select("vehicle_type_id", "predicted_range")
+    hidden = F.when(~F.col("vehicle_type_id").isin(held), F.col("electric_range"))
+    predicted = M.impute_missing_range({**tables, "vehicles": tables["vehicles"].withColumn("electric_range", hidden)})
     model_err = test.join(predicted, "vehicle_type_id").agg(F.avg(F.abs(F.col("y") - F.col("predicted_range")))).first()[0]
 
     by_make_type = train.groupBy("make", "ev_type").agg(F.avg("y").alias("b1"))

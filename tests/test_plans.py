@@ -14,6 +14,7 @@ from evmart.operators.ordering import sequence_numbers
 from evmart.plans import cleaning as C
 from evmart.plans import reports as Q
 from evmart.plans import warehouse as W
+from evmart.plans.registrations import latest_line_per_vehicle
 from evmart.sources import read_registrations
 
 
@@ -43,12 +44,19 @@ def test_fact_build_only_broadcasts(staged):
     assert exchanges(plan) == []
 
 
-def test_cleaning_shuffles_whole_rows_once(spark, small_dir):
+def test_cleaning_moves_only_repeated_lines(spark, small_dir):
     raw = read_registrations(spark, f"{small_dir}/registrations.parquet")
-    plan = plan_of(C.clean_registrations(raw, "rows"))
-    found = exchanges(plan)
-    assert len(found) == 1 and found[0].startswith("hashpartitioning(source_file")
-    assert "PushedFilters: [IsNotNull(postal_code)]" in plan
+    plan = plan_of(C.clean_registrations(raw))
+    assert len(re.findall(r"BroadcastHashJoin LeftAnti", plan)) == 1 and "SortMergeJoin" not in plan
+    assert len(exchanges(plan)) == 1 and "IsNotNull(postal_code)" in plan  # of the repeated lines, to count them once
+
+
+def test_latest_lines_and_first_rows_need_no_sort_of_whole_rows(spark, small_dir, staged):
+    raw = read_registrations(spark, f"{small_dir}/registrations.parquet")
+    for df in (latest_line_per_vehicle(raw), W.location_info(staged.enriched)):
+        plan = plan_of(df)
+        # Rows are joined to the few that matter before any aggregate sorts them.
+        assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
 
 
 def test_reports_prune_the_fact_scan_and_push_filters(staged):

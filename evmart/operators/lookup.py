@@ -1,61 +1,21 @@
-"""Joins against small tables, broadcast only behind a checked size."""
+"""Joins of facts to dimensions."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest table (rows) that is broadcast to every executor. Dimensions of the
-# warehouse are bounded by their key widths (at most 9,999 vehicle types,
-# 999 utilities, 9 eligibility texts) and by the number of ZIP codes and
-# counties, all far below this.
-BROADCAST_ROW_LIMIT = 2_000_000
 
-
-_CHECKED: dict[tuple[str, int, int], bool] = {}
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, known_max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    ``known_max_rows`` is a proven upper bound the caller already has (for
-    example the row count of the stored table that ``df`` projects or
-    de-duplicates); within the limit no counting job runs. Otherwise the rows
-    are counted, stopping at ``max_rows + 1``, and the outcome is remembered
-    for the same logical plan. A larger table is returned unmarked, so the
-    join falls back to a shuffle join, where adaptive execution splits skewed
-    partitions. Call this on materialised or cheap inputs only.
-    """
-    if known_max_rows is not None and known_max_rows <= max_rows:
-        return F.broadcast(df)
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    small = _CHECKED.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _CHECKED[key] = small
-    return F.broadcast(df) if small else df
-
-
-def null_safe_lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    on: Sequence[str],
-    keep: Sequence[str],
-    how: str = "inner",
-    max_rows: int = BROADCAST_ROW_LIMIT,
-    known_max_rows: int | None = None,
-) -> DataFrame:
+def null_safe_lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], keep: Sequence[str], how: str = "inner") -> DataFrame:
     """Add ``keep`` columns of ``dimension`` by null-safe equality on ``on``.
 
     Null matches null, so a fact row whose attribute is missing still finds
-    the dimension member that stands for "missing".
+    the dimension member that stands for "missing". Spark knows the size of a
+    stored dimension and broadcasts it if it is small.
     """
-    renamed = dimension.select(*[F.col(c).alias(f"_dim_{c}") for c in on], *keep)
-    small = broadcast_if_small(renamed, max_rows, known_max_rows)
-    condition = None
-    for c in on:
-        term = facts[c].eqNullSafe(small[f"_dim_{c}"])
-        condition = term if condition is None else condition & term
-    return facts.join(small, condition, how).drop(*[f"_dim_{c}" for c in on])
+    keys = dimension.select(*[F.col(c).alias(f"_dim_{c}") for c in on], *keep)
+    return facts.join(keys, reduce(and_, [facts[c].eqNullSafe(keys[f"_dim_{c}"]) for c in on]), how).drop(*[f"_dim_{c}" for c in on])

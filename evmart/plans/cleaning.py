@@ -20,7 +20,6 @@ from evmart.functions import (
     state_from_label,
     zero_pad,
 )
-from evmart.operators.lookup import broadcast_if_small
 from evmart.session import stored
 from evmart.sources.income import with_request_keys
 
@@ -166,22 +165,20 @@ def normalised(lines: DataFrame) -> DataFrame:
     )
 
 
-def enrich(clean: DataFrame, income: DataFrame, known_income_rows: int | None = None) -> DataFrame:
+def enrich(clean: DataFrame, income: DataFrame) -> DataFrame:
     """Attach FIPS code and income by exact county and state (inner join).
 
     Unmatched rows drop; a registration that matches k income rows yields k
-    rows. Income has one row per county, so it is broadcast after a size
-    check and the registrations are never shuffled for this join.
+    rows. Income has one row per county, so Spark broadcasts it and the
+    registrations are never shuffled for this join.
     """
-    keys = broadcast_if_small(
-        income.select("county", "state", "fips_code", "income_year", "percapita_income"), known_max_rows=known_income_rows
-    )
+    keys = income.select("county", "state", "fips_code", "income_year", "percapita_income")
     return clean.join(keys, ["county", "state"], "inner").select(*[name for name, _ in ENRICHED_COLUMNS])
 
 
 def income_join_dropped(clean: DataFrame, income: DataFrame) -> DataFrame:
     """Cleaned registrations that the income join drops (no equal county and state)."""
-    keys = broadcast_if_small(income.select("county", "state").distinct())
+    keys = income.select("county", "state").distinct()
     return clean.join(keys, ["county", "state"], "left_anti").select(
         "source_file", "source_line", "dol_vehicle_id", "county", "state"
     )

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from evmart.operators.lookup import broadcast_if_small
 from evmart.plans.cleaning import remove_repeated_lines
 from evmart.schema import REGISTRATION_COLUMNS
 from evmart.session import stored
@@ -64,7 +63,7 @@ def latest_line_per_vehicle(lines: DataFrame) -> DataFrame:
     others = [c for c in lines.columns if c not in (ID, "source_file", "source_line")]
     latest = lines.join(several, repeated, "left_semi").groupBy(ID).agg(F.max(F.struct("source_file", "source_line", *others)).alias("_row"))
     once = lines.join(several, repeated, "left_anti")
-    return once.unionByName(latest.select(ID, "_row.*"))
+    return latest.select(ID, "_row.*").unionByName(once)
 
 
 def county_fleet_changes(previous: DataFrame, present: DataFrame) -> DataFrame:
@@ -187,11 +186,9 @@ def sample_registrations_by_county(clean: DataFrame, fraction: float = 0.01, see
     draw = (F.abs(F.xxhash64(F.lit(seed), "source_file", "source_line")) % F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)
     drawn = clean.select("source_file", "source_line", "dol_vehicle_id", "state", "county", draw.alias("_u"))
     minima = drawn.groupBy("state", "county").agg(F.min(F.struct("_u", "source_file", "source_line")).alias("_m"))
-    keepers = minima.select(
-        F.col("_m.source_file").alias("_kf"), F.col("_m.source_line").alias("_kl"), F.lit(True).alias("_forced")
-    )
+    keepers = stored(minima.select(F.col("_m.source_file").alias("_kf"), F.col("_m.source_line").alias("_kl"), F.lit(True).alias("_forced")))
     joined = drawn.join(
-        broadcast_if_small(keepers),
+        keepers,
         (drawn["source_file"] == F.col("_kf")) & (drawn["source_line"] == F.col("_kl")),
         "left",
     )
@@ -229,7 +226,7 @@ def county_label_mismatches(clean: DataFrame, income: DataFrame) -> DataFrame:
         .groupBy("county", "state")
         .agg(F.count("*").alias("row_count"))
     )
-    exact = broadcast_if_small(income.select("county", "state").where(F.col("county").isNotNull() & F.col("state").isNotNull()).distinct())
+    exact = income.select("county", "state").where(F.col("county").isNotNull() & F.col("state").isNotNull()).distinct()
     unmatched = pairs.join(exact, ["county", "state"], "left_anti")
     keyed = unmatched.withColumn("_nc", normalised_label("county")).withColumn("_ns", normalised_label("state"))
     candidates = (
@@ -242,5 +239,5 @@ def county_label_mismatches(clean: DataFrame, income: DataFrame) -> DataFrame:
         .groupBy("_nc", "_ns")
         .agg(F.min("near_county").alias("near_county"))
     )
-    joined = keyed.join(broadcast_if_small(candidates), ["_nc", "_ns"], "left")
+    joined = keyed.join(candidates, ["_nc", "_ns"], "left")
     return joined.select("county", "state", "row_count", "near_county")

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evmart.functions import vehicle_label
-from evmart.operators.lookup import broadcast_if_small
 
 Tables = Mapping[str, DataFrame]
 
@@ -30,7 +29,7 @@ PHEV_MARK = "(PHEV)"
 
 
 def fact_with_types(t: Tables) -> DataFrame:
-    types = broadcast_if_small(t["vehicle_types"])
+    types = t["vehicle_types"]
     return t["vehicles"].join(types, "vehicle_type_id", "inner")
 
 
@@ -40,7 +39,7 @@ def fact_with_location_and_types(t: Tables) -> DataFrame:
     County and state come from the ZIP code's location row, not from the
     vehicle's own FIPS code: reports count a vehicle where its ZIP resolves.
     """
-    loc = broadcast_if_small(t["location_info"].drop("fips_code"))
+    loc = t["location_info"].drop("fips_code")
     return fact_with_types(t).join(loc, "postal_code", "inner")
 
 
@@ -127,7 +126,7 @@ def ev_type_share_by_county(t: Tables) -> DataFrame:
 
 def registrations_rollup(t: Tables) -> DataFrame:
     """Counts by (state, county), per state, and in total; ``level`` tells them apart."""
-    loc = broadcast_if_small(t["location_info"].select("postal_code", "state", "county"))
+    loc = t["location_info"].select("postal_code", "state", "county")
     rows = t["vehicles"].join(loc, "postal_code", "inner")
     rolled = rows.rollup("state", "county").agg(F.count("*").alias("vehicle_count"), F.grouping_id().alias("_g"))
     level = F.when(F.col("_g") == 0, 0).when(F.col("_g") == 1, 1).otherwise(2)
@@ -210,7 +209,7 @@ def utility_member_counts(t: Tables) -> DataFrame:
 
 def vehicles_without_utility(t: Tables) -> DataFrame:
     missing = t["utility_companies"].where(F.col("utility_company_name").isNull()).select("utility_company_id")
-    return t["vehicles"].join(broadcast_if_small(missing), "utility_company_id", "left_semi").select(
+    return t["vehicles"].join(missing, "utility_company_id", "left_semi").select(
         "dol_vehicle_id", "postal_code", "fips_code"
     )
 
@@ -307,7 +306,7 @@ def county_income_rank(t: Tables, income: DataFrame) -> DataFrame:
 
 def zip_county_conflicts(t: Tables, enriched: DataFrame) -> DataFrame:
     """Enriched rows whose own FIPS differs from the FIPS their ZIP code resolves to."""
-    loc = broadcast_if_small(t["location_info"].select("postal_code", F.col("fips_code").alias("zip_fips")))
+    loc = t["location_info"].select("postal_code", F.col("fips_code").alias("zip_fips"))
     rows = enriched.join(loc, "postal_code", "inner").where(~F.col("fips_code").eqNullSafe(F.col("zip_fips")))
     return rows.select("source_file", "source_line", "postal_code", F.col("fips_code").alias("vehicle_fips"), "zip_fips")
 

@@ -10,9 +10,9 @@ Dependency of the tables (what each is built from decides which rows it holds):
 The dimensions are built before the income join, so they can hold members no
 fact row uses; building them after it would shift their keys.
 
-Whole registration rows are shuffled once, to remove lines read twice; the
+Whole registration rows are never shuffled, but for lines read twice. All
 other shuffles move pre-aggregated rows (first appearance per dimension
-member, first row per ZIP code). Every join broadcasts a size-checked table.
+member, first position per ZIP code), and joins add small stored tables.
 """
 
 from __future__ import annotations
@@ -141,27 +141,16 @@ def fact_vehicles(
     types: DataFrame,
     cafv: DataFrame,
     utilities: DataFrame,
-    bounds: dict[str, int] | None = None,
 ) -> DataFrame:
     """One row per enriched registration with attributes replaced by dimension keys.
 
     Lookups are null-safe (a missing attribute matches the member standing
-    for "missing") and broadcast, so the fact rows stream through one stage.
-    ``bounds`` holds known row counts of the dimensions, which spares the
-    size checks a counting job.
+    for "missing") and their tables small, so the fact rows stream through one stage.
     """
-    bounds = bounds or {}
-    with_type = null_safe_lookup(
-        enriched, types, ["model_year", "make", "model", "ev_type"], ["vehicle_type_id"],
-        known_max_rows=bounds.get("vehicle_types"),
-    )
-    with_cafv = null_safe_lookup(
-        with_type, cafv, ["cafv_eligibility"], ["cafv_id"], known_max_rows=bounds.get("cafv_eligibility")
-    )
+    with_type = null_safe_lookup(enriched, types, ["model_year", "make", "model", "ev_type"], ["vehicle_type_id"])
+    with_cafv = null_safe_lookup(with_type, cafv, ["cafv_eligibility"], ["cafv_id"])
     utils = utilities.withColumnRenamed("utility_company_name", "utility")
-    with_util = null_safe_lookup(
-        with_cafv, utils, ["utility"], ["utility_company_id"], known_max_rows=bounds.get("utility_companies")
-    )
+    with_util = null_safe_lookup(with_cafv, utils, ["utility"], ["utility_company_id"])
     return with_util.select(
         "dol_vehicle_id",
         "vehicle_type_id",
@@ -199,11 +188,10 @@ class StagedWarehouse:
     clean: DataFrame
     income: DataFrame
     extras: dict[str, DataFrame] = field(default_factory=dict)
-    row_counts: dict[str, int] = field(default_factory=dict)
 
     @property
     def enriched(self) -> DataFrame:
-        return enrich(self.clean, self.income, known_income_rows=self.row_counts.get("county_income"))
+        return enrich(self.clean, self.income)
 
     def declared(self, name: str) -> DataFrame:
         return warehouse_declared(self.tables[name], name)
@@ -239,7 +227,7 @@ def stage_warehouse(
     income = _write_read(clean_income(responses, year, line_code) if income is None else income, f"{root}/_income")
     if clean is None:
         clean = _write_read(clean_registrations(registrations), f"{root}/_clean")
-    enriched = enrich(clean, income, known_income_rows=income.count())
+    enriched = enrich(clean, income)
     kept = keep_keys_of or {}
     builders = {
         **{name: lambda n=name: dimension(clean, n, kept.get(n)) for name in DIMENSIONS},
@@ -251,13 +239,9 @@ def stage_warehouse(
     with ThreadPoolExecutor(max_workers=len(builders)) as pool:
         futures = {name: pool.submit(lambda n=name: _write_read(builders[n](), f"{root}/{n}")) for name in builders}
         tables: dict[str, DataFrame] = {name: future.result() for name, future in futures.items()}
-    bounds = {name: tables[name].count() for name in DIMENSIONS}
-    fact = fact_vehicles(enriched, *[tables[name] for name in DIMENSIONS], bounds=bounds)
+    fact = fact_vehicles(enriched, *[tables[name] for name in DIMENSIONS])
     tables["vehicles"] = _write_read(fact, f"{root}/vehicles")
-    counts = {name: df.count() for name, df in tables.items()}
-    return StagedWarehouse(
-        root=root, year=year, line_code=line_code, tables=tables, clean=clean, income=income, row_counts=counts
-    )
+    return StagedWarehouse(root=root, year=year, line_code=line_code, tables=tables, clean=clean, income=income)
 
 
 _STAGED: dict[tuple, StagedWarehouse] = {}

@@ -1,13 +1,15 @@
 """Score texts with a smoothed bigram model, as a weighted automaton.
 
-The start state knows single words. A frequent word has a state of its own,
-with an arc for each word seen after it and a failure arc back to the start
-state. A text is read from left to right; each word adds the logarithm of its
-arc's weight, or that of the failure arc and of the start state's arc.
+The start state knows single words. Every word of the training texts has a
+state of its own, with an arc for each word seen after it and a failure arc
+back to the start state. A text is read from left to right; each word adds the
+logarithm of its weight over both arcs, or over the start state's alone if the
+word before it is unknown.
 
 The automaton grows with the corpus and is never in one place. Documents are
 dealt into blocks; each block gets the part of the automaton that its texts
-can reach, and reads them with that.
+can reach, and reads them with that. A block asks for its n-grams in a fixed
+order and is told their totals in the same, both closely packed.
 """
 
 from __future__ import annotations
@@ -20,11 +22,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evmart.llm.common import shuffle_partitions, text_slices
-from evmart.session import stored
 
 #: Ends every text and comes before its first word; no word holds a blank.
 END = b" "
@@ -43,12 +44,11 @@ def word_key(word: bytes) -> int:
 
 @dataclass
 class Model:
-    """What all blocks share: totals over the training texts, and the words that have a state."""
+    """What all blocks share: totals over the training texts."""
 
     total: int  # tokens
     distinct: int
     once: int  # words that occur once
-    states: np.ndarray  # keys of the words with a state, sorted
     failure: float = 0.8  # weight of a failure arc
 
     def chance(self, counts: np.ndarray) -> np.ndarray:
@@ -67,13 +67,13 @@ class Block:
     word: np.ndarray  # index into ``keys`` for every token
     keys: np.ndarray
     counts: np.ndarray
-    follows: np.ndarray  # the tokens that come after a word with a state
-    pair: np.ndarray  # for each of those, index into ``pair_keys``
+    before: np.ndarray  # for every token, the word that comes before it
+    pair: np.ndarray  # index into ``pair_keys`` for every token
     pair_keys: np.ndarray
     pair_counts: np.ndarray
 
     @staticmethod
-    def of(group: pa.Table, model: Model) -> Block:
+    def of(group: pa.Table) -> Block:
         index: dict[bytes, int] = {}
         parts = []
         for text in group.column("text"):
@@ -88,15 +88,43 @@ class Block:
         counts = np.bincount(word[learnt], minlength=len(keys))
         before = np.roll(word, 1)
         before[np.cumsum(lengths) - lengths] = index[END]
-        follows = np.flatnonzero(np.isin(keys, model.states)[before])
-        codes, pair = np.unique(before[follows].astype(np.int64) * len(keys) + word[follows], return_inverse=True)
+        codes, pair = np.unique(before.astype(np.int64) * len(keys) + word, return_inverse=True)
         first, second = keys[codes // len(keys)], keys[codes % len(keys)]
         pair_keys = (first * np.uint64(0x9E3779B97F4A7C15) ^ (second >> np.uint64(29))) + second * np.uint64(0xBF58476D1CE4E5B9)
-        return Block(lengths, word, keys, counts, follows, pair, pair_keys, np.bincount(pair[learnt[follows]], minlength=len(codes)))
+        return Block(lengths, word, keys, counts, before, pair, pair_keys, np.bincount(pair[learnt], minlength=len(codes)))
+
+    def order(self, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The keys of words and pairs by part, then by size; their places in the block; and where each part begins."""
+        keys = np.concatenate([self.keys, self.pair_keys])
+        part = keys % np.uint64(parts)
+        order = np.lexsort((keys, part))
+        return keys[order], order, np.flatnonzero(np.diff(part[order].astype(np.int64), prepend=-1))
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, all first bytes before all second ones and so on, compressed."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(pa.CompressedInputStream(pa.BufferReader(data), "zstd").read(), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).ravel()
+
+
+def sum_up(group: pa.Table) -> pa.Table:
+    """Add up what all blocks hold of each key in a part; each block gets the totals in the order of its keys."""
+    asked = [np.cumsum(unpacked(steps).view(np.uint64)) for steps in group.column("steps").to_pylist()]
+    keys, n = np.concatenate(asked), np.concatenate([unpacked(n) for n in group.column("n").to_pylist()])
+    order = np.argsort(keys)
+    starts = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
+    total = np.empty_like(n)
+    total[order] = np.repeat(np.add.reduceat(n[order], starts), np.diff(starts, append=len(n)))
+    totals = [packed(own) for own in np.split(total, np.cumsum([len(own) for own in asked])[:-1])]
+    return pa.table({"part": group.column("part"), "block": group.column("block"), "totals": pa.array(totals, pa.binary())})
 
 
 def learn_words(docs: DataFrame) -> Model:
-    """Count the words of all training texts; a word with one in 10,000 tokens gets a state."""
+    """Count the words of all training texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[bytes] = Counter()
@@ -114,15 +142,8 @@ def learn_words(docs: DataFrame) -> Model:
         yield flush()
 
     counts = docs.where("NOT held_out").select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    counts = stored(counts)
-    # Words with a share of the tokens: at most 10,000, whatever the corpus.
-    by_size = counts.groupBy(F.floor(F.log2("n")).alias("size")).agg(
-        F.sum("n").alias("total"), F.count("*").alias("distinct"), F.count_if(F.col("n") == 1).alias("once")
-    )
-    sizes = by_size.collect()
-    total = sum(row["total"] for row in sizes)
-    states = counts.where(F.col("n") >= max(total / 10_000, 1)).select("key").toArrow().column("key").to_numpy().view(np.uint64)
-    return Model(total, sum(row["distinct"] for row in sizes), sum(row["once"] for row in sizes), np.sort(states))
+    totals = counts.agg(F.sum("n").alias("total"), F.count("*").alias("distinct"), F.count_if(F.col("n") == 1).alias("once")).first()
+    return Model(totals["total"] or 0, totals["distinct"], totals["once"])
 
 
 def score_texts(docs: DataFrame, block_bytes: int = 16_000_000) -> DataFrame:
@@ -143,33 +164,31 @@ def score_texts(docs: DataFrame, block_bytes: int = 16_000_000) -> DataFrame:
     blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int"))
 
     def request(group: pa.Table) -> pa.Table:
-        block = Block.of(group, model)
-        keys = np.concatenate([block.keys, block.pair_keys]).view(np.int64)
-        number = pa.array(np.full(len(keys), group.column("block")[0].as_py(), np.int32))
-        return pa.table({"block": number, "key": keys, "n": np.concatenate([block.counts, block.pair_counts])})
-
-    asked = blocks.groupBy("block").applyInArrow(request, "block int, key long, n long")
-    # A block knows its own counts; it is told those that differ over the whole corpus.
-    totals = asked.withColumn("total", F.sum("n").over(Window.partitionBy("key"))).where("total != n").select("block", "key", "total")
-
-    def read(group: pa.Table, arcs: pa.Table) -> pa.Table:
-        block = Block.of(group, model)
-        order = np.argsort(known := arcs.column("key").to_numpy().view(np.uint64))
-        known, total = known[order], arcs.column("total").to_numpy()[order]
-
-        def overall(keys: np.ndarray, own: np.ndarray) -> np.ndarray:
-            if not len(known):
-                return own
-            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-            return np.where(known[at] == keys, total[at], own)
-
-        counts, pair_counts = overall(block.keys, block.counts), overall(block.pair_keys, block.pair_counts)
+        block = Block.of(group)
+        keys, order, starts = block.order(count)
+        n = np.concatenate([block.counts, block.pair_counts])[order]
+        own, ns = np.split(keys, starts[1:]), np.split(n, starts[1:])
+        return pa.table({
+            "part": pa.array((keys[starts] % np.uint64(count)).astype(np.int32)),
+            "block": pa.array(np.full(len(starts), group.column("block")[0].as_py(), np.int32)),
+            "steps": pa.array([packed(np.diff(x, prepend=np.uint64(0))) for x in own], pa.binary()),
+            "n": pa.array([packed(x) for x in ns], pa.binary()),
+        })
+
+    asked = blocks.groupBy("block").applyInArrow(request, "part int, block int, steps binary, n binary")
+    totals = asked.groupBy("part").applyInArrow(sum_up, "part int, block int, totals binary")
+
+    def read(group: pa.Table, told: pa.Table) -> pa.Table:
+        block = Block.of(group)
+        _, order, _ = block.order(count)
+        total = np.empty(len(order), np.int64)
+        total[order] = np.concatenate([unpacked(own) for own in told.sort_by("part").column("totals").to_pylist()])
+        counts, pair_counts = np.split(total, [len(block.keys)])
         chance = model.chance(counts)[block.word]
-        before = np.roll(counts[block.word], 1)
+        before = counts[block.before]
+        arc = pair_counts[block.pair] / np.maximum(before, 1)
+        chance = np.where(before > 0, model.failure * chance + (1 - model.failure) * arc, chance)
         starts = np.cumsum(block.lengths) - block.lengths
-        before[starts] = counts[block.word[starts[0] + block.lengths[0] - 1]]  # of the end, which comes before each text
-        arc = pair_counts[block.pair] / np.maximum(before[block.follows], 1)
-        chance[block.follows] = model.failure * chance[block.follows] + (1 - model.failure) * arc
         base = np.log10((counts + 1) / (model.total + model.distinct + 1))[block.word]
 
         def by_text(values: np.ndarray) -> np.ndarray:

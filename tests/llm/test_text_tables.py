@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from evmart.llm.byte_bpe import PIECES, decode_ids, encode_texts, rank_file, vocabulary
 from evmart.llm.exact_dedup import exact_duplicates
-from evmart.llm.language_model import score_texts
+from evmart.llm.language_model import score_texts, tokens
 from evmart.llm.packing import Layout, pack_documents
 from evmart.llm.quality import fit, learn_quality
 from evmart.llm.sharding import shard_records
@@ -141,6 +143,27 @@ def test_texts_like_the_training_texts_are_likelier(spark, docs):
     assert found.loc[7, "score"] > found.loc[7, "base_score"]
 
 
+def test_rare_words_have_context_in_a_large_corpus(spark):
+    """Scores equal those of a plain model that keeps every pair of words."""
+    common = [" ".join(draw.choices("one two three four".split(), k=400)) for _ in range(100)]
+    texts = [*common, "rare bird", "rare bird sings", None, "rare bird", "unseen bird", "rare one"]
+    learnt = len(texts) - 3
+    words = [tokens(text) for text in texts]
+    single = Counter(word for own in words[:learnt] for word in own)
+    pairs = Counter(pair for own in words[:learnt] for pair in zip([b" ", *own], own))
+    total, once = sum(single.values()), sum(n == 1 for n in single.values())
+    discount = (once + 1) / (len(single) + 2)
+
+    def chance(before, word):
+        alone = (single[word] - discount if single[word] else len(single) * discount) / total
+        return 0.8 * alone + 0.2 * pairs[before, word] / single[before] if single[before] else alone
+
+    frame = spark.createDataFrame([(i, text, i >= learnt) for i, text in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    found = {r["doc_id"]: r["score"] for r in score_texts(frame).collect()}
+    assert total > 40_000
+    assert found == pytest.approx({i: sum(math.log10(chance(*pair)) for pair in zip([b" ", *own], own)) for i, own in enumerate(words)})
+
+
 def test_empty_tables_give_no_rows(docs):
     none = docs.where("false")
     for operation in (pack_documents, exact_duplicates, simhash_groups, encode_texts, lambda d: shard_records(d, [1.0])):

@@ -6,6 +6,8 @@ stage before it kept. ``run`` applies them to the folder's documents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,15 @@ from evmart.session import stored
 LEAST_QUALITY = 0.3
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the documents in ``dropped``; documents without an id stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def without(docs: DataFrame, copies: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows that ``copies`` finds among them.
+
+    Ids may be null or repeated, so each goes through ``copies`` together with
+    a stored row number, and rows are dropped by that.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    found = copies(rows.select(F.struct("doc_id", "_row").alias("doc_id"), "text"))
+    return rows.join(found.select("doc_id._row"), "_row", "left_anti").select(docs.columns)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,12 +41,12 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def drop_equal_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group whose texts are equal but for white space."""
-    return without(docs, exact_duplicates(docs).where("NOT kept"))
+    return without(docs, lambda rows: exact_duplicates(rows).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies."""
-    return without(docs, simhash_groups(docs, shingle=3, distance=3).where("doc_id != component_id"))
+    return without(docs, lambda rows: simhash_groups(rows, shingle=3, distance=3).where("doc_id != component_id"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

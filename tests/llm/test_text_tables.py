@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_equal_texts, drop_near_copies
 from evmart.llm.byte_bpe import PIECES, decode_ids, encode_texts, rank_file, vocabulary
 from evmart.llm.exact_dedup import exact_duplicates
 from evmart.llm.language_model import score_texts, tokens
@@ -98,6 +99,14 @@ def test_equal_texts_are_one_group(docs):
         assert row["text_sha256"] == hashlib.sha256(text.encode()).hexdigest()
 
 
+@pytest.mark.parametrize("stage", [drop_equal_texts, drop_near_copies])
+def test_one_row_of_each_group_of_copies_stays(spark, stage):
+    text, other = "one and the same text in several rows", "something else that only two rows without an id hold"
+    rows = [(1, text), (1, text), (2, text), (3, None), (3, None), (None, other), (None, other)]
+    left = stage(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((tuple(row) for row in left), key=str) == [(1, text), (3, None), (None, other)]
+
+
 def test_byte_pairs_match_the_library_and_decode(docs):
     import tiktoken
 

@@ -29,11 +29,14 @@ FURNITURE = {
     "aside", "button", "canvas", "dialog", "footer", "form", "head", "header", "iframe", "menu", "nav", "noscript",
     "object", "script", "select", "style", "svg", "template", "textarea", "title",
 }
-#: Words of class, id and role that mark such elements.
-FURNITURE_WORDS = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|header|menu|nav\w*|newsletter|notices?"
-    r"|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])"
+WORD = (
+    r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|header|menu|nav[a-z]*|newsletter|notices?"
+    r"|popup|promo[a-z]*|related|replies|share|sharing|sidebar|social|sponsor[a-z]*|subscribe|toolbar|widget)\d*"
 )
+OWNER = r"(?:article|bottom|global|left|main|page|post|primary|right|secondary|site|top|user)"
+PART = r"(?:area|articles|bar|box|buttons?|form|icons?|items?|links?|list|posts|section|stories|\d+)"
+#: Whole names of class, id and role that mark such elements: "user-comments", but not "has-comments" or "with-sidebar".
+FURNITURE_NAME = re.compile(rf"(?:{OWNER}[-_]+)*{WORD}(?:[-_]+(?:{WORD}|{PART}))*")
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements within a line; all others begin a new one.
 INLINE = {
@@ -43,42 +46,51 @@ INLINE = {
 
 
 class PageLines(HTMLParser):
-    """Collects a page's lines of text outside furniture, and those within its main element."""
+    """Collects a page's lines of text outside furniture, and those within its main element.
+
+    An article inside an element that only its name marks as furniture may be
+    a comment, or the main text in a wrapper. It ranks below other main
+    elements, and counts if the page has none.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # element, and whether it or one around it is furniture, or main
-        self.pieces: dict[bool, list[str]] = {False: [], True: []}
-        self.has_main = False
+        self.open: list[tuple[str, bool, bool, int]] = []  # element; is it in furniture by kind, or by name; rank as main text
+        self.pieces: dict[int, list[str]] = {0: [], 1: [], 2: []}
+        self.rank = 0  # the highest found
 
     @property
-    def inside(self) -> tuple[bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False)
+    def inside(self) -> tuple[bool, bool, int]:
+        return self.open[-1][1:] if self.open else (False, False, 0)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        hidden, main = self.inside
+        hidden, named, rank = self.inside
         if tag not in INLINE:
-            self.pieces[main].append("\n")
+            self.pieces[rank].append("\n")
         if tag in EMPTY:
             return
         marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower() if attrs else ""
-        hidden = hidden or tag in FURNITURE or bool(marks and tag not in ("html", "body") and FURNITURE_WORDS.search(marks))
-        main = main or (tag in MAIN and not hidden)
-        self.has_main |= main
-        self.open.append((tag, hidden, main))
+        hidden = hidden or tag in FURNITURE
+        if tag in MAIN and not hidden:
+            rank = 1 if tag == "article" and (named or rank == 1) else 2
+            named = False
+            self.rank = max(self.rank, rank)
+        elif tag not in ("html", "body"):
+            named = named or any(map(FURNITURE_NAME.fullmatch, marks.split()))
+        self.open.append((tag, hidden, named, rank))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
-            self.pieces[self.inside[1]].append("\n")
+            self.pieces[self.inside[2]].append("\n")
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
                 del self.open[i:]
                 break
 
     def handle_data(self, data: str) -> None:
-        hidden, main = self.inside
-        if not hidden:
-            self.pieces[main].append(data if "\n" not in data else data.replace("\n", " "))
+        hidden, named, rank = self.inside
+        if not (hidden or named):
+            self.pieces[rank].append(data if "\n" not in data else data.replace("\n", " "))
 
 
 def page_lines(html: str | None) -> tuple[list[str], bool]:
@@ -86,8 +98,8 @@ def page_lines(html: str | None) -> tuple[list[str], bool]:
     parser = PageLines()
     parser.feed(html or "")
     parser.close()
-    lines = (" ".join(line.split()) for line in "".join(parser.pieces[parser.has_main]).split("\n"))
-    return [line for line in lines if line], parser.has_main
+    lines = (" ".join(line.split()) for line in "".join(parser.pieces[parser.rank]).split("\n"))
+    return [line for line in lines if line], parser.rank > 0
 
 
 def without_shared(lines: list[str], other: list[str]) -> list[str]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from evmart.llm.page_text import main_text, without_shared
+from evmart.llm.page_text import main_text, page_lines, without_shared
 from evmart.llm.vector_dedup import vector_links
 from evmart.llm.warc import archived_pages, read_archives, write_archives
 
@@ -38,6 +38,21 @@ def test_articles_lose_furniture_and_other_pages_what_they_share(spark):
     assert main_text(pages.where("false")).isEmpty()
 
 
+def test_names_hide_furniture_but_no_article():
+    shown = [
+        '<article class="post has-comments">text</article>',
+        '<main class="no-sidebar">text</main>',
+        '<main id="header">text</main>',
+        '<div class="content with-sidebar"><article>text</article></div>',
+        '<div class="sidebar"><article>text</article></div>',
+        '<div class="content with-sidebar">text</div>',
+        '<article>text<div class="comments"><article>no</article></div></article>',
+        '<article>text</article><div id="comments"><article>no</article></div>',
+        '<article>text<p class="ad">no</p><p class="share-buttons">no</p><p class="big site-header">no</p></article>',
+    ]
+    assert [page_lines(html)[0] for html in shown] == [["text"]] * len(shown)
+
+
 def test_vectors_link_as_by_brute_force(spark):
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(60, 16))

@@ -2,9 +2,9 @@
 
 Markup says where an article is on most pages; its text is then taken without
 the menus, notices and other furniture inside it. On pages whose markup
-doesn't say, furniture is found by comparison: each page is paired with its
-nearest neighbour by URL within the host, their lines are aligned by longest
-common subsequence, and the shared lines go.
+doesn't say, furniture is found by comparison: each page is paired with a near
+neighbour by URL within the host that isn't a copy of it, their lines are
+aligned by longest common subsequence, and the shared lines go.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ OWNER = r"(?:article|bottom|global|left|main|page|post|primary|right|secondary|s
 PART = r"(?:area|articles|bar|box|buttons?|form|icons?|items?|links?|list|posts|section|stories|\d+)"
 #: Whole names of class, id and role that mark such elements: "user-comments", but not "has-comments" or "with-sidebar".
 FURNITURE_NAME = re.compile(rf"(?:{OWNER}[-_]+)*{WORD}(?:[-_]+(?:{WORD}|{PART}))*")
+#: Pages are copies if less than this share of one's text isn't in the other.
+LEAST_OWN = 0.05
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements within a line; all others begin a new one.
 INLINE = {
@@ -134,9 +136,9 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     ``pages`` needs page_id, url and html; other columns are not read. Null
     and empty pages have an empty text. A page whose markup doesn't mark its
-    main text loses the lines that it shares with the page before it in URL
-    order within its host (the first: after it); alone in its host, it keeps
-    them all. Repeated rows are pages of their own.
+    main text loses the lines that it shares with a near page in URL order
+    within its host. Copies don't serve for this; if only they are found, the
+    page keeps all its lines. Repeated rows are pages of their own.
     """
     kinds = {name: pages.schema[name].dataType.simpleString() for name in ("page_id", "url")}
 
@@ -155,26 +157,45 @@ def main_text(pages: DataFrame) -> DataFrame:
 
 
 def _by_difference(pages: DataFrame) -> DataFrame:
-    """(page_id, url, text) of pages given as (row, page_id, url, lines), without what neighbours share."""
+    """(page_id, url, text) of pages given as (row, page_id, url, lines), without what neighbours share.
+
+    Pages of a host with equal lines are compared as one. Each is compared
+    with those 1, 2, 4, ... places away, at most the host's first and last,
+    until one is no copy.
+    """
     site = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)"
     url = F.coalesce(F.col("url"), F.lit(""))
-    order = pages.select("row", F.lower(F.regexp_extract(url, site, 1)).alias("host"), F.regexp_replace(url, site, "").alias("path"))
-    places = stored(sequence_numbers(order, [F.col("host"), F.col("path"), F.col("row")], "place").select("row", "host", "place"))
-
-    def neighbours(step: int, name: str) -> DataFrame:
-        near = places.select(F.col("row").alias(name), "host", (F.col("place") + step).alias("place"))
-        return places.join(near, ["host", "place"]).select("row", name)
-
-    pairs = places.select("row").join(neighbours(1, "before"), "row", "left").join(neighbours(-1, "after"), "row", "left")
-    pairs = pairs.select("row", F.coalesce("before", "after").alias("other"))
-    other = pages.select(F.col("row").alias("other"), F.col("lines").alias("other_lines"))
-    matched = pages.join(pairs, "row").join(other, "other", "left").select("page_id", "url", "lines", "other_lines")
+    host, path = F.lower(F.regexp_extract(url, site, 1)), F.regexp_replace(url, site, "")
+    digest = F.sha2(F.array_join("lines", "\n").cast("binary"), 256)
+    keyed = stored(pages.select("row", host.alias("host"), path.alias("path"), digest.alias("digest")))
+    firsts = stored(keyed.groupBy("host", "digest").agg(F.min(F.struct("path", "row")).alias("first")))
+    order = firsts.select("host", "first.path", "first.row")
+    places = sequence_numbers(order, [F.col("host"), F.col("path"), F.col("row")], "place").select("row", "host", "place")
+    places, names = stored(places), ["row", "place", "first", "last", "lines"]
+    ends = places.groupBy("host").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    distinct = stored(places.join(ends, "host").join(pages.select("row", "lines"), "row").select(*names))
 
     def subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines, others = (batch.column(name).to_pylist() for name in ("lines", "other_lines"))
-            text = pa.array([" ".join(without_shared(a, b or [])) for a, b in zip(lines, others, strict=True)], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], text], ["page_id", "url", "text"])
-
-    kinds = [f"{name} {pages.schema[name].dataType.simpleString()}" for name in ("page_id", "url")]
-    return matched.mapInArrow(subtract, f"{', '.join(kinds)}, text string")
+            texts = []
+            for lines, before, after, spent in zip(*(batch.column(name).to_pylist() for name in ("lines", "before", "after", "spent")), strict=True):
+                whole = " ".join(lines)
+                left = (" ".join(without_shared(lines, other)) for other in (before, after))
+                texts.append(next((text for text in left if len(text) >= LEAST_OWN * len(whole)), whole if spent else None))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(texts, pa.string())], [*names, "text"])
+
+    def lines_at(place: str) -> DataFrame:
+        return distinct.select(F.col("place").alias(f"{place}_place"), F.col("lines").alias(place))
+
+    left, found, step = distinct, None, 1
+    while found is None or not left.isEmpty():
+        before, after = F.greatest(F.col("place") - step, "first"), F.least(F.col("place") + step, "last")
+        near = left.withColumns({"before_place": before, "after_place": after})
+        near = near.join(lines_at("before"), "before_place").join(lines_at("after"), "after_place")
+        near = near.select(*names, "before", "after", F.expr("before_place = first AND after_place = last").alias("spent"))
+        compared = stored(near.mapInArrow(subtract, "row long, place long, first long, last long, lines array<string>, text string"))
+        texts = compared.where("text IS NOT NULL").select(F.col("row").alias("first_row"), "text")
+        found = texts if found is None else found.unionByName(texts)
+        left, step = compared.where("text IS NULL").drop("text"), 2 * step
+    same = keyed.join(firsts, ["host", "digest"]).select("row", F.col("first.row").alias("first_row"))
+    return pages.drop("text").join(same, "row").join(found, "first_row").select("page_id", "url", "text")

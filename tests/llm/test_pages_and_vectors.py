@@ -38,6 +38,21 @@ def test_articles_lose_furniture_and_other_pages_what_they_share(spark):
     assert main_text(pages.where("false")).isEmpty()
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    def page(text, seen=""):
+        return f"<div>Menu</div><div>{text}</div><div>{seen}</div><div>Foot</div>"
+
+    long = "a long article that is served under several addresses " * 3
+    urls = {
+        "http://a.x/1": page("one text"), "http://a.x/1?from=mail": page("one text"), "http://a.x/2": page("two"),
+        "http://b.x/1?a": page(long, "1"), "http://b.x/1?b": page(long, "2"), "http://b.x/1?c": page(long, "3"), "http://b.x/2": page("two"),
+        "http://c.x/1": page("only"), "http://c.x/2": page("only"),
+    }
+    pages = spark.createDataFrame([(i, url, html, "own") for i, (url, html) in enumerate(urls.items())], PAGES)
+    texts = [r["text"] for r in main_text(pages).orderBy("page_id").collect()]
+    assert texts == ["one text", "one text", "two", *(f"{long}{n}" for n in (1, 2, 3)), "two", "Menu only Foot", "Menu only Foot"]
+
+
 def test_names_hide_furniture_but_no_article():
     shown = [
         '<article class="post has-comments">text</article>',

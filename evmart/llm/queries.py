@@ -11,9 +11,11 @@ from evmart.llm.byte_bpe import decode_ids, encode_texts
 from evmart.llm.common import remainder_of_key, table
 from evmart.llm.exact_dedup import exact_duplicates
 from evmart.llm.language_model import score_texts
+from evmart.llm.mixing import mix_sources
 from evmart.llm.packing import pack_documents
 from evmart.llm.page_text import main_text
 from evmart.llm.quality import learn_quality
+from evmart.llm.ranked_search import rank_documents
 from evmart.llm.sharding import shard_records
 from evmart.llm.simhash import simhash_groups
 from evmart.llm.vector_dedup import vector_links
@@ -89,3 +91,14 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probabilities of all documents under a model of those that aren't held out, about six in seven."""
     docs = table(spark, folder, "documents")
     return score_texts(docs.withColumn("held_out", remainder_of_key(F.col("doc_id"), 7) == 2))
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that are most like each benchmark item by the terms they share."""
+    return rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=10)
+
+
+def mix_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix takes in which sources are weighted 3, 1, 2 in turn."""
+    taken = mix_sources(table(spark, folder, "documents"), [3, 1, 2], total=1.5, most=2.0).taken()
+    return taken.select("doc_id", "size", "source_size", "target", "taken")

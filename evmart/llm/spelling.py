@@ -167,7 +167,7 @@ def near_words(trie: Words, queries: Words) -> tuple[np.ndarray, np.ndarray]:
     return query, word
 
 
-def near_pairs(words: DataFrame, branch_words: int = 4000, tile_words: int = 16_000) -> DataFrame:
+def near_pairs(words: DataFrame, branch_words: int = 4000, tile_words: int = 4000) -> DataFrame:
     """(word, n, near, near_n) of all pairs of ``words`` one edit apart, each pair once."""
     levels = min(7, max(1, round(math.log(max(words.count() / branch_words, 1), 3.5))))
 
@@ -185,10 +185,12 @@ def near_pairs(words: DataFrame, branch_words: int = 4000, tile_words: int = 16_
         own = np.flatnonzero(columns["own"].to_numpy(zero_copy_only=False))
         query, word = near_words(Words([letters[i] for i in own]), Words(letters))
         word = own[word]
-        # Words with equal counts meet from both sides.
-        once = np.array([letters[q] < letters[w] for q, w in zip(query, word, strict=True)], bool)
-        level = letter_counts(letters)
-        once |= (level[query] != level[word]).any(1)
+        # Where few words are left their counts aren't looked at, so some pairs meet from both sides.
+        more = letter_counts(letters)
+        more = more[word] - more[query]
+        first = more[np.arange(len(more)), np.argmax(more != 0, axis=1)]
+        before = np.array([letters[q] < letters[w] for q, w in zip(query, word, strict=True)], bool)
+        once = (first > 0) | (first == 0) & before
         query, word = (pa.array(x[once]) for x in (query, word))
         found = [columns["word"].take(query), columns["n"].take(query), columns["word"].take(word), columns["n"].take(word)]
         return pa.table(found, ["word", "n", "near", "near_n"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from evmart.llm.page_text import main_text, page_lines, without_shared
 from evmart.llm.vector_dedup import vector_links
@@ -68,18 +69,31 @@ def test_names_hide_furniture_but_no_article():
     assert [page_lines(html)[0] for html in shown] == [["text"]] * len(shown)
 
 
-def test_vectors_link_as_by_brute_force(spark):
-    draw = np.random.default_rng(3)
-    centres = draw.normal(size=(60, 16))
-    points = np.concatenate([centres[i % 60] + draw.normal(size=16) * 0.12 for i in range(600)]).reshape(600, 16)
-    points[5] = points[4]
-    odd = [None, [], [0.0] * 16, [float("nan")] * 16, [None] * 16, [1.0, 2.0]]
-    rows = [(i, p if p is None else list(p), 0) for i, p in enumerate([*points.tolist(), *odd])]
-    found = vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>, copies int"), list_rows=50).toPandas()
-    found = found.set_index("vec_id").sort_index()
+def brute_force_links(ids, points):
+    """n_links and the smallest linked id of every vector, from all pairs."""
     unit = points / np.linalg.norm(points, axis=1)[:, None]
     linked = unit @ unit.T >= 0.95
-    np.fill_diagonal(linked, False)
-    assert linked.sum() > 500 and found.loc[:599, "n_links"].sum() >= 0.99 * linked.sum()
-    assert (found.loc[:599, "n_links"].to_numpy() <= linked.sum(1)).all()
-    assert (found.loc[600:, "n_links"] == 0).all() and len(found) == 606
+    label = np.array(ids)
+    while True:
+        least = np.array([label[row].min() for row in linked])
+        if (least == label).all():
+            return linked.sum(1) - 1, label
+        label = least
+
+
+@pytest.mark.parametrize("size", [3, 16, 64])
+def test_vectors_link_as_by_brute_force(spark, size):
+    draw = np.random.default_rng(3)
+    centres = draw.normal(size=(900, size))
+    # Links of random direction, some in chains, most vectors without any.
+    points = np.concatenate([centres, centres[:300] + draw.normal(size=(300, size)) * 0.2, centres[:200] + draw.normal(size=(200, size)) * 0.3])
+    points[5] = points[4]
+    ids = [*range(len(points) - 2), 7, 7]  # one id in three rows
+    odd = [None, [], [0.0] * size, [float("nan")] * size, [None] * size, [1.0, 2.0], [2.0, 4.1], [5.0]]
+    rows = [(i, p if p is None else list(p), 0) for i, p in [*zip(ids, points.tolist()), *enumerate(odd, 5000)]]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, copies int")
+    found = sorted(map(tuple, vector_links(vectors, list_rows=30).collect()))
+    expected = [(i, *map(int, row)) for i, row in zip(ids, zip(*brute_force_links(ids, points)))]
+    expected += [(5000 + i, int(i in (5, 6)), 5005 if i == 6 else 5000 + i) for i in range(len(odd))]
+    assert sum(n for _, n, _ in expected) > 300 and found == sorted(expected)
+    assert vector_links(vectors.where("false")).isEmpty()

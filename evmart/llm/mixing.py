@@ -134,7 +134,9 @@ def mix_sources(
     cut = documents.where("size > 0").select("source_number", "position", "doc_id", "size", block.alias("block"))
     begin = F.greatest(F.col("block") * block_words, "position")
     length = F.least((F.col("block") + 1) * block_words, end) - begin
+    # Both sides of the last join are stored, so that Spark knows their true sizes when it plans it.
     cut = cut.select("source_number", "block", "position", "doc_id", (begin - F.col("position")).alias("start"), length.alias("length"))
+    cut = stored(cut)
 
     shards = max(1, -(-(sources.agg(F.sum("slots")).first()[0] or 0) // shard_blocks))
     stretch = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / STRETCH)))
@@ -144,5 +146,5 @@ def mix_sources(
     filled = filled.select("source_number", "blocks", slot.alias("slot"))
     taken = permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), F.xxhash64("source_number", F.floor(F.col("slot") / F.col("blocks"))))
     shard = F.pmod(F.xxhash64("source_number", "slot", F.lit("shard")), F.lit(shards))
-    drawn = filled.select("source_number", "slot", shard.alias("shard"), taken.alias("block"))
+    drawn = stored(filled.select("source_number", "slot", shard.alias("shard"), taken.alias("block")))
     return Mix(documents, drawn.join(cut, ["source_number", "block"]).drop("block"))

@@ -1,10 +1,11 @@
-"""Score texts with a smoothed bigram model, as a weighted automaton.
+"""Score texts with a smoothed bigram model, as a weighted automaton with failure arcs.
 
 The start state knows single words. Every word of the training texts has a
-state of its own, with an arc for each word seen after it and a failure arc
-back to the start state. A text is read from left to right; each word adds the
-logarithm of its weight over both arcs, or over the start state's alone if the
-word before it is unknown.
+state of its own, with an arc for each word seen after it. A text is read from
+left to right. Each word takes the arc of the present state; if there is none,
+the failure arc leads back to the start state, whose arc is then taken. Either
+way the word's own state comes next, and the weights' logarithms add up. After
+any state, the chances of all seen words and of as many unseen ones sum to 1.
 
 The automaton grows with the corpus and is never in one place. Documents are
 dealt into blocks; each block gets the part of the automaton that its texts
@@ -44,19 +45,32 @@ def word_key(word: bytes) -> int:
 
 @dataclass
 class Model:
-    """What all blocks share: totals over the training texts."""
+    """What all blocks share: totals over the training texts, and the weights that follow from counts."""
 
     total: int  # tokens
     distinct: int
     once: int  # words that occur once
-    failure: float = 0.8  # weight of a failure arc
+    prior: float = 500.0  # occurrences that a state's arcs are smoothed with
 
-    def chance(self, counts: np.ndarray) -> np.ndarray:
-        """Of a word in the start state. All unknown words together get what words seen once have."""
-        if not self.total:
-            return np.ones(len(counts))
+    def start(self, counts: np.ndarray) -> np.ndarray:
+        """Chances of words in the start state.
+
+        Every seen word gives up a part of one occurrence. Unseen words share
+        that as if there were one more of them than seen ones.
+        """
         discount = (self.once + 1) / (self.distinct + 2)
-        return np.where(counts > 0, counts - discount, self.distinct * discount) / self.total
+        unseen = max(self.distinct, 1) * discount / (self.distinct + 1)
+        return np.where(counts > 0, counts - discount, unseen) / max(self.total, 1)
+
+    def failure(self, state_counts: np.ndarray) -> np.ndarray:
+        """Weight of a state's failure arc; the start state, which unseen words also have, needs none."""
+        return self.prior / (state_counts + self.prior)
+
+    def chances(self, state_counts: np.ndarray, pair_counts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Chances of words after the states that they are read in: by an arc where the pair was seen, else by failure."""
+        failed = self.failure(state_counts) * self.start(counts)
+        arc = pair_counts / (state_counts + self.prior) + failed
+        return np.where(pair_counts > 0, arc, failed)
 
 
 @dataclass
@@ -184,10 +198,7 @@ def score_texts(docs: DataFrame, block_bytes: int = 16_000_000) -> DataFrame:
         total = np.empty(len(order), np.int64)
         total[order] = np.concatenate([unpacked(own) for own in told.sort_by("part").column("totals").to_pylist()])
         counts, pair_counts = np.split(total, [len(block.keys)])
-        chance = model.chance(counts)[block.word]
-        before = counts[block.before]
-        arc = pair_counts[block.pair] / np.maximum(before, 1)
-        chance = np.where(before > 0, model.failure * chance + (1 - model.failure) * arc, chance)
+        chance = model.chances(counts[block.before], pair_counts[block.pair], counts[block.word])
         starts = np.cumsum(block.lengths) - block.lengths
         base = np.log10((counts + 1) / (model.total + model.distinct + 1))[block.word]
 

@@ -27,8 +27,8 @@ CHUNK = 8192
 SEGMENT = "id string, type string, page_id string, uri string, refers_to string, digest string, number int, total long, block binary"
 
 
-def record_id(page_id: object) -> str:
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, str(page_id))}>"
+def record_id(row: str) -> str:
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, row)}>"
 
 
 def chunked(payload: bytes) -> bytes:
@@ -50,10 +50,15 @@ def unchunked(framed: bytes) -> bytes:
         at = end + 4 + size
 
 
-def records(page_id: object, url: str | None, payload: bytes, digest: str, first: object | None, segment: int) -> Iterator[bytes]:
-    """The WARC records of a page, without the two line ends after each. ``first`` is the page with the same payload, if any."""
-    own, block = record_id(page_id), HTTP if first is not None else HTTP + chunked(payload)
-    fields = {"WARC-Date": "1970-01-01T00:00:00Z", "WARC-Page-ID": page_id, "WARC-Payload-Digest": f"sha256:{digest}"}
+def records(row: str, page_id: object, url: str | None, payload: bytes, digest: str, first: str | None, segment: int) -> Iterator[bytes]:
+    """The WARC records of a page, without the two line ends after each.
+
+    ``row`` names the page's record, and ``first`` that of the page with the same payload, if it isn't this one.
+    """
+    own, block = record_id(row), HTTP if first is not None else HTTP + chunked(payload)
+    fields = {"WARC-Date": "1970-01-01T00:00:00Z", "WARC-Payload-Digest": f"sha256:{digest}"}
+    if page_id is not None:
+        fields["WARC-Page-ID"] = page_id
     if url:
         fields["WARC-Target-URI"] = re.sub(r"\s", "%20", url)
     if first is not None:
@@ -62,7 +67,7 @@ def records(page_id: object, url: str | None, payload: bytes, digest: str, first
     for number, piece in enumerate(pieces, 1):
         head = {"WARC-Type": "revisit" if first is not None else "response", "WARC-Record-ID": own} | fields
         if number > 1:
-            head = {"WARC-Type": "continuation", "WARC-Record-ID": record_id(f"{page_id}/{number}"), "WARC-Segment-Origin-ID": own}
+            head = {"WARC-Type": "continuation", "WARC-Record-ID": record_id(f"{row}/{number}"), "WARC-Segment-Origin-ID": own}
         if len(pieces) > 1:
             head["WARC-Segment-Number"] = number
         if number == len(pieces) > 1:
@@ -76,22 +81,34 @@ def write_archives(pages: DataFrame, path: str, least_revisit: int = 100, segmen
 
     ``pages`` needs page_id, url and html; other columns are not read. A null
     html is an empty payload. Of equal payloads of at least ``least_revisit``
-    bytes the one with the smallest page_id is written; the others become
-    revisit records that refer to it.
+    bytes the one with the smallest page_id (null last) is written; the others
+    become revisit records that refer to it. Repeated rows are pages of their
+    own, each with its record. An empty table gives no archive.
     """
     html = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", html.alias("payload"), F.sha2(html, 256).alias("digest"))
-    long = pages.where(F.octet_length("payload") >= least_revisit).select("page_id", "digest")
-    groups = stored(long.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    revisits = stored(long.join(groups, "digest").where("page_id != first").select("page_id", "first").distinct())
+    # Rows are told apart by their place among those with the same id and payload.
+    same = pages.groupBy("page_id", "digest").count()
+    repeated = stored(same.where("count > 1").select(F.col("page_id").alias("_id"), F.col("digest").alias("_digest")))
+    again = pages["page_id"].eqNullSafe(repeated["_id"]) & (pages["digest"] == repeated["_digest"])
+    copies = pages.join(repeated, again, "left_semi").select("*", F.monotonically_increasing_id().alias("copy"))
+    pages = pages.join(repeated, again, "left_anti").withColumn("copy", F.lit(-1).cast("long"))
+    if not repeated.isEmpty():
+        pages = pages.unionByName(stored(copies))
+    row = F.concat_ws("/", F.coalesce(F.col("page_id").cast("string"), F.lit("null")), F.when(F.col("page_id").isNull() | (F.col("copy") >= 0), F.concat("digest", F.lit("/"), "copy")))
+    pages = pages.withColumn("row", row)
+    long = pages.where(F.octet_length("payload") >= least_revisit).select("page_id", "row", "digest")
+    first = F.min(F.struct(F.col("page_id").isNull(), "page_id", "row"))["row"]
+    groups = stored(long.groupBy("digest").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    revisits = stored(long.join(groups, "digest").where("row != first").select("row", "first"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "payload"):
-            rows = zip(*(batch.column(name).to_pylist() for name in ("page_id", "url", "payload", "digest", "first")), strict=True)
-            made = [record for page_id, url, payload, digest, first in rows for record in records(page_id, url, payload, digest, first, segment)]
+            rows = zip(*(column.to_pylist() for column in batch.columns), strict=True)
+            made = [record for row in rows for record in records(*row, segment)]
             yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], ["record"])
 
-    made = pages.join(revisits, "page_id", "left").select("page_id", "url", "payload", "digest", "first").mapInArrow(write, "record binary")
+    made = pages.join(revisits, "row", "left").select("row", "page_id", "url", "payload", "digest", "first").mapInArrow(write, "record binary")
     lines = made.select(F.col("record").cast("string").alias("value"))
     lines.write.option("lineSep", END.decode()).option("compression", "gzip").option("maxRecordsPerFile", per_file).text(path)
 

@@ -23,6 +23,19 @@ def test_archives_give_back_every_payload(spark, scratch):
     assert {i: r["refers_to"] for i, r in found.items() if r["record_type"] == "revisit"} == {6: "5"}
 
 
+def test_repeated_pages_have_records_of_their_own(spark, scratch):
+    long, short = "é字" * 5000, "short"
+    rows = [(1, long), (1, long), (2, long), (3, short), (3, short), (3, "another text"), (4, None), (None, long), (None, long), (None, short)]
+    pages = spark.createDataFrame([(i, None, html, "own") for i, html in rows], PAGES)
+    write_archives(pages, f"{scratch}/warc", segment=1000)
+    found = archived_pages(spark, f"{scratch}/warc").collect()
+    expected = sorted((str(i), len((html or "").encode())) for i, html in rows)
+    assert sorted((str(r["page_id"]), r["payload_bytes"]) for r in found) == expected
+    assert sorted(str((r["page_id"], r["refers_to"])) for r in found if r["record_type"] == "revisit") == sorted(map(str, [("1", "1"), ("2", "1"), (None, "1"), (None, "1")]))
+    write_archives(pages.where("false"), f"{scratch}/none")
+    assert archived_pages(spark, f"{scratch}/none").isEmpty()
+
+
 def test_articles_lose_furniture_and_other_pages_what_they_share(spark):
     rows = [
         (1, "http://a.x/1", "<div>Menu</div><div>one text</div><div>Foot</div>"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import drop_equal_texts, drop_near_copies
 from evmart.llm.byte_bpe import PIECES, decode_ids, encode_texts, rank_file, vocabulary
 from evmart.llm.exact_dedup import exact_duplicates
-from evmart.llm.language_model import score_texts, tokens
+from evmart.llm.language_model import Model, score_texts, tokens
 from evmart.llm.packing import Layout, pack_documents
 from evmart.llm.quality import fit, learn_quality
 from evmart.llm.sharding import shard_records
@@ -103,8 +103,9 @@ def test_equal_texts_are_one_group(docs):
 def test_one_row_of_each_group_of_copies_stays(spark, stage):
     text, other = "one and the same text in several rows", "something else that only two rows without an id hold"
     rows = [(1, text), (1, text), (2, text), (3, None), (3, None), (None, other), (None, other)]
-    left = stage(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
-    assert sorted((tuple(row) for row in left), key=str) == [(1, text), (3, None), (None, other)]
+    rows = [(*row, "own", 7) for row in rows]
+    left = stage(spark, spark.createDataFrame(rows, "doc_id long, text string, row string, _row int"), "").collect()
+    assert sorted((tuple(row) for row in left), key=str) == [(1, text, "own", 7), (3, None, "own", 7), (None, other, "own", 7)]
 
 
 def test_byte_pairs_match_the_library_and_decode(docs):
@@ -164,8 +165,8 @@ def test_rare_words_have_context_in_a_large_corpus(spark):
     discount = (once + 1) / (len(single) + 2)
 
     def chance(before, word):
-        alone = (single[word] - discount if single[word] else len(single) * discount) / total
-        return 0.8 * alone + 0.2 * pairs[before, word] / single[before] if single[before] else alone
+        alone = (single[word] - discount if single[word] else len(single) * discount / (len(single) + 1)) / total
+        return (pairs[before, word] + Model.prior * alone) / (single[before] + Model.prior)
 
     frame = spark.createDataFrame([(i, text, i >= learnt) for i, text in enumerate(texts)], "doc_id long, text string, held_out boolean")
     found = {r["doc_id"]: r["score"] for r in score_texts(frame).collect()}
@@ -173,6 +174,28 @@ def test_rare_words_have_context_in_a_large_corpus(spark):
     assert found == pytest.approx({i: sum(math.log10(chance(*pair)) for pair in zip([b" ", *own], own)) for i, own in enumerate(words)})
 
 
+def test_chances_after_a_state_sum_to_one():
+    followers = {"a": Counter(a=3, b=1), "b": Counter(c=2, a=1), "c": Counter(a=1, b=1), "once": Counter()}
+    words = Counter(a=5, b=2, c=2, once=1)
+    model = Model(total=10, distinct=4, once=1)
+    counts = np.array([*words.values(), *[0] * 5])  # and one more unseen word than seen ones
+    assert model.start(counts).sum() == pytest.approx(1)
+    for word, after in followers.items():
+        pairs = np.array([*(after[other] for other in words), *[0] * 5])
+        seen = sum(after.values())
+        assert model.chances(np.full(9, seen), pairs, counts).sum() == pytest.approx(1), word
+
+
+def test_gibberish_is_less_likely_than_text(spark):
+    common = "the quick brown fox jumps over a lazy dog and then it sleeps".split()
+    texts = [" ".join(draw.choices(common, k=60)) for _ in range(60)]
+    made_up = [" ".join("".join(draw.choices("qxzjkv", k=9)) for _ in range(60)) for _ in range(5)]  # no words at all
+    rows = [(i, text, i >= 50) for i, text in enumerate([*texts, *made_up])]
+    found = score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).toPandas().set_index("doc_id").sort_index()
+    assert found.loc[60:, "score"].max() < found.loc[50:59, "score"].min()
+    assert (found.loc[50:59, "score"] > found.loc[50:59, "base_score"]).all()
+
+
 def test_empty_tables_give_no_rows(docs):
     none = docs.where("false")
     for operation in (pack_documents, exact_duplicates, simhash_groups, encode_texts, lambda d: shard_records(d, [1.0])):

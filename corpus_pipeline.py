@@ -26,11 +26,15 @@ def without(docs: DataFrame, copies: Callable[[DataFrame], DataFrame]) -> DataFr
     """``docs`` without the rows that ``copies`` finds among them.
 
     Ids may be null or repeated, so each goes through ``copies`` together with
-    a stored row number, and rows are dropped by that.
+    a stored row number, and rows are dropped by that. The number's column has
+    a name that ``docs`` doesn't use.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
-    found = copies(rows.select(F.struct("doc_id", "_row").alias("doc_id"), "text"))
-    return rows.join(found.select("doc_id._row"), "_row", "left_anti").select(docs.columns)
+    row = "row"
+    while row in map(str.lower, docs.columns):
+        row += "_"
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()))
+    found = copies(rows.select(F.struct("doc_id", row).alias("doc_id"), "text"))
+    return rows.join(found.select(f"doc_id.{row}"), row, "left_anti").select(docs.columns)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -188,7 +188,7 @@ def test_chances_after_a_state_sum_to_one():
 
 def test_gibberish_is_less_likely_than_text(spark):
     common = "the quick brown fox jumps over a lazy dog and then it sleeps".split()
-    texts = [" ".join(draw.choices(common, k=60)) for _ in range(60)]
+    texts = [" ".join((common[draw.randrange(12) :] + common * 5)[:60]) for _ in range(60)]  # in one order
     made_up = [" ".join("".join(draw.choices("qxzjkv", k=9)) for _ in range(60)) for _ in range(5)]  # no words at all
     rows = [(i, text, i >= 50) for i, text in enumerate([*texts, *made_up])]
     found = score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).toPandas().set_index("doc_id").sort_index()

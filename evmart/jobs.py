@@ -149,16 +149,19 @@ def constraint_summary(spark: SparkSession, data_dir: str, year: int = YEAR) ->
     return V.summary_report(spark, warehouse(spark, data_dir, year))
 
 
-def _trial_root(spark: SparkSession) -> str:
-    return work_path(spark, "warehouse", uuid.uuid4().hex)
+def _target(spark: SparkSession, warehouse_root: str | None) -> tuple[str, str]:
+    """Where a load publishes: the folder and the catalog database. Without a folder it is a trial apart from the real ones."""
+    if warehouse_root:
+        return warehouse_root, WAREHOUSE_DATABASE
+    return work_path(spark, "warehouse", uuid.uuid4().hex), f"{WAREHOUSE_DATABASE}_trial"
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, year: int = YEAR, warehouse_root: str | None = None) -> DataFrame:
     """Full refresh into ``warehouse_root``; returns the constraint summary of the build.
 
-    Without ``warehouse_root`` it is a trial in the work area that leaves the catalog's tables alone.
+    Without ``warehouse_root`` it is a trial in the work area, with a catalog database of its own.
     """
-    root, database = warehouse_root or _trial_root(spark), WAREHOUSE_DATABASE if warehouse_root else None
+    root, database = _target(spark, warehouse_root)
     return V.build_warehouse(spark, registrations_path(data_dir), income_path(data_dir), root, year, database=database)
 
 
@@ -166,19 +169,19 @@ def build_warehouse_from_files(
     spark: SparkSession, registrations: str, income: str, year: int = YEAR, warehouse_root: str | None = None
 ) -> DataFrame:
     """Full refresh from the extract's CSV files and JSON income responses; returns the vehicles table as built."""
-    root, database = warehouse_root or _trial_root(spark), WAREHOUSE_DATABASE if warehouse_root else None
+    root, database = _target(spark, warehouse_root)
     return V.refresh_warehouse(spark, registrations, income, root, year, database=database).declared("vehicles")
 
 
 def publish_with_quarantine(spark: SparkSession, data_dir: str, year: int = YEAR, warehouse_root: str | None = None) -> DataFrame:
     """Load the lines that can be loaded; returns those set aside, with the reason."""
-    root, database = warehouse_root or _trial_root(spark), WAREHOUSE_DATABASE if warehouse_root else None
+    root, database = _target(spark, warehouse_root)
     return V.publish_with_quarantine(spark, _raw(spark, data_dir), _responses(spark, data_dir), root, year, database=database)
 
 
 def refresh_keeping_keys(spark: SparkSession, data_dir: str, year: int = YEAR, warehouse_root: str | None = None) -> DataFrame:
     """Refresh a warehouse built from the previous extract; its dimension members keep their keys. Returns the vehicles table."""
-    root, database = warehouse_root or _trial_root(spark), WAREHOUSE_DATABASE if warehouse_root else None
+    root, database = _target(spark, warehouse_root)
     first = staged_from_paths(spark, previous_registrations_path(data_dir), income_path(data_dir), year)
     income = C.clean_income(_responses(spark, data_dir), year)
     refreshed = V.load_warehouse(spark, _raw(spark, data_dir), income, root, year, database=database, keep_keys_of=first.tables)

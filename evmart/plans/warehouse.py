@@ -345,18 +345,20 @@ def publish(spark: SparkSession, staged: StagedWarehouse, warehouse_root: str, d
     is a one-row commit record added to the publish log. Readers take the
     latest record, so they see either the previous six tables or the new six,
     never a mix, and a run that stops before the record publishes nothing.
-    The catalog's tables then follow, unless ``database`` is None.
+    That goes for readers of the catalog's ``database`` too (none if None).
     """
     version = _dt.datetime.now(_dt.UTC).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     version_root = f"{warehouse_root.rstrip('/')}/v={version}"
     for name in LOAD_ORDER:
         staged.declared(name).write.mode("errorifexists").parquet(f"{version_root}/{name}")
+    if database is not None:
+        add_catalog_version(spark, version, version_root, database)
     record = spark.createDataFrame(
         [(version, version_root, staged.year, staged.line_code)], "version string, path string, income_year int, line_code int"
     )
     record.coalesce(1).write.mode("errorifexists").json(f"{published_log_path(warehouse_root)}/{version}")
     if database is not None:
-        register_catalog(spark, version_root, database)
+        show_latest_version(spark, warehouse_root, database)
     return version_root
 
 
@@ -376,12 +378,7 @@ def published_versions(spark: SparkSession, warehouse_root: str) -> DataFrame:
 
 def latest_published(spark: SparkSession, warehouse_root: str) -> str | None:
     """Folder of the latest published version, or None if nothing was published."""
-    log = published_log_path(warehouse_root)
-    try:
-        records = spark.read.schema("version string, path string").json(f"{log}/*")
-    except AnalysisException:
-        return None
-    top = records.orderBy(F.desc("version")).limit(1).collect()
+    top = published_versions(spark, warehouse_root).orderBy(F.desc("version")).limit(1).collect()
     return top[0]["path"] if top else None
 
 
@@ -392,16 +389,47 @@ def published_tables(spark: SparkSession, warehouse_root: str) -> dict[str, Data
     return {name: spark.read.parquet(f"{path}/{name}") for name in LOAD_ORDER}
 
 
-def register_catalog(spark: SparkSession, version_root: str, database: str = WAREHOUSE_DATABASE) -> None:
-    """Create the database if absent and point its six tables at a published version.
+# The catalog's database holds, for each of the six tables, a table of all published versions (a partition each) and
+# a view of the latest one. The views read the latest version's name from the publish log, so the one record that
+# publishes a version switches all six at once, and a query that joins several tables reads one version of all.
 
-    No table is ever missing on the way; a run that stops part way is made
-    good by the next build, which first points all tables at the latest version.
-    """
+
+def versions_table(name: str) -> str:
+    return f"{name}_versions"
+
+
+def add_catalog_version(spark: SparkSession, version: str, version_root: str, database: str) -> None:
+    """Make a version known to the catalog; no view shows it yet."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name in LOAD_ORDER:
-        path = f"{version_root}/{name}"
-        if spark.catalog.tableExists(f"{database}.{name}"):
-            spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{path}'")
-        else:
-            spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+        table = f"{database}.{versions_table(name)}"
+        columns = ", ".join(f"`{column}` {spark_type(declared)}" for column, declared in WAREHOUSE_COLUMNS[name])
+        home = f"{version_root.rsplit('/', 1)[0]}/_catalog/{name}"  # holds nothing: each version has its own folder
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, version string) USING parquet PARTITIONED BY (version) LOCATION '{home}'")
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (version = '{version}') LOCATION '{version_root}/{name}'")
+
+
+def show_latest_version(spark: SparkSession, warehouse_root: str, database: str) -> None:
+    """Point the database at this warehouse's publish log, and create the views that follow it if absent."""
+    log, path = f"{database}.published", published_log_path(warehouse_root)
+    if spark.catalog.tableExists(log):
+        spark.sql(f"ALTER TABLE {log} SET LOCATION '{path}'")
+    else:
+        spark.sql(f"CREATE TABLE {log} (version string) USING json OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'")
+    spark.catalog.refreshTable(log)
+    for name in LOAD_ORDER:
+        columns = ", ".join(f"`{column}`" for column, _ in WAREHOUSE_COLUMNS[name])
+        latest = f"SELECT {columns} FROM {database}.{versions_table(name)} WHERE version = (SELECT max(version) FROM {log})"
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.{name} AS {latest}")
+
+
+def register_catalog(spark: SparkSession, warehouse_root: str, database: str = WAREHOUSE_DATABASE) -> None:
+    """Create the database if absent, and show the latest published version in it, if there is one.
+
+    This also completes a publication whose run stopped before the catalog followed.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    latest = published_versions(spark, warehouse_root).orderBy(F.desc("version")).limit(1).collect()
+    if latest:
+        add_catalog_version(spark, latest[0]["version"], latest[0]["path"], database)
+        show_latest_version(spark, warehouse_root, database)

@@ -8,7 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from evmart.operators.constraints import rule_catalog
+from evmart.plans import cleaning as C
 from evmart.plans import validation as V
+from evmart.plans import warehouse as W
 from evmart.plans.warehouse import published_tables, published_versions, stage_warehouse
 from evmart.schema import INCOME_RESPONSES_SCHEMA
 
@@ -139,6 +141,38 @@ def test_build_publishes_or_keeps_the_previous_tables(spark, tmp_path):
         V.build_warehouse(spark, str(src / "registrations.parquet"), str(src / "income_responses.parquet"), root, year=2009)
 
 
+def test_catalog_readers_see_one_version_of_all_tables(spark, tmp_path, monkeypatch):
+    """What SQL over the catalog sees while a second build is being published, and after it stopped or ended."""
+    income = C.clean_income(income_df(spark), 2022)
+    root, database = str(tmp_path / "warehouse"), "ev_switch"
+    one, two = EDGE_LINES, replace_line(EDGE_LINES, 0, make="RENAMED")
+
+    def seen() -> set:
+        rows = spark.sql(f"SELECT make, vehicle_type_id FROM {database}.vehicles JOIN {database}.vehicle_types USING (vehicle_type_id)")
+        return {tuple(row) for row in rows.collect()}
+
+    def build(lines) -> None:
+        V.load_warehouse(spark, registrations_df(spark, lines), income, root, database=database)
+
+    build(one)
+    before, during = seen(), []
+    known = W.add_catalog_version
+
+    def stop(*args):
+        known(*args)
+        during.append(seen())
+        raise InterruptedError
+
+    monkeypatch.setattr(W, "add_catalog_version", stop)
+    with pytest.raises(InterruptedError):
+        W.publish(spark, W.stage_warehouse(spark, registrations_df(spark, two), None, str(tmp_path / "staged"), income=income), root, database)
+    assert during == [before] and seen() == before
+    monkeypatch.undo()
+    build(two)
+    assert seen() != before and "RENAMED" in {make for make, _ in seen()}
+    assert spark.table(f"{database}.vehicles").count() == published_tables(spark, root)["vehicles"].count()
+
+
 @pytest.mark.parametrize(
     "change,rule",
     [

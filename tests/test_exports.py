@@ -186,6 +186,11 @@ def test_orders_of_exports_and_reports(spark, small_dir, tmp_path):
 
 
 @pytest.mark.parametrize("text, reason", [
+    ("SELECT reflect('java.lang.System', 'nanoTime')", "unresolved"),
+    ("SELECT system.builtin.java_method('java.lang.System', 'nanoTime') FROM vehicles", "unresolved"),
+    ("SELECT `try_reflect`('java.lang.System', 'nanoTime')", "unresolved"),
+    ("SELECT 1 WHERE EXISTS (SELECT TRANSFORM(vin) USING 'cat' AS (a) FROM vehicles)", "not_a_query"),
+    ("SELECT transform(array(vin), x -> upper(x)) FROM vehicles", None),
     ("SELECT 1) t JOIN (SELECT 2", "syntax_error"),
     ("vehicles", "syntax_error"),
     ("SELECT make FROM vehicle_types /* a /* nested */ comment; */", None),

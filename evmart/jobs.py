@@ -16,14 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evmart.operators.csv_export import read_export
+from evmart.plans import charging_sites as S
 from evmart.plans import cleaning as C
+from evmart.plans import dependencies as FD
 from evmart.plans import exports as X
 from evmart.plans import geography as G
 from evmart.plans import income_history as H
 from evmart.plans import modeling as M
+from evmart.plans import reconciliation as L
 from evmart.plans import registrations as R
+from evmart.plans import report_updates as U
 from evmart.plans import reports as Q
 from evmart.plans import validation as V
+from evmart.plans import vehicle_history as VH
 from evmart.plans import versions as D
 from evmart.plans.cleaning import DEFAULT_INCOME_YEAR, DEFAULT_LINE_CODE
 from evmart.plans.warehouse import (
@@ -194,9 +199,32 @@ def warehouse_diff(spark: SparkSession, data_dir: str, year_before: int = YEAR -
     return D.warehouse_diff(before.tables, warehouse(spark, data_dir, year).tables)
 
 
+def vehicle_history(spark: SparkSession, data_dir: str, history_root: str | None = None) -> DataFrame:
+    """The versions of every vehicle after the previous extract (1) and the present one (2) were applied."""
+    root = history_root or work_path(spark, "vehicle_history", uuid.uuid4().hex)
+    VH.apply_extract(read_registrations(spark, previous_registrations_path(data_dir)), root, 1)
+    VH.apply_extract(_raw(spark, data_dir), root, 2)
+    return VH.vehicle_history(spark, root)
+
+
+def report_changes(spark: SparkSession, data_dir: str, year: int = YEAR, reports_root: str | None = None) -> DataFrame:
+    """Figures of the two published reports that change from the previous extract to the present one."""
+    root = reports_root or work_path(spark, "reports", uuid.uuid4().hex)
+    U.update_reports(spark, staged_from_paths(spark, previous_registrations_path(data_dir), income_path(data_dir), year).tables, root)
+    return U.update_reports(spark, warehouse(spark, data_dir, year).tables, root)
+
+
 # ------------------------------------------------------------------ audits
 
 
+def load_reconciliation(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    return L.load_reconciliation(_raw(spark, data_dir), C.clean_income(_responses(spark, data_dir), year))
+
+
+def enrich_without_loss(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    return L.enrich_without_loss(_raw(spark, data_dir), C.clean_income(_responses(spark, data_dir), year))
+
+
 def income_join_dropped(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     w = warehouse(spark, data_dir, year)
     return C.income_join_dropped(w.clean, w.income)
@@ -437,6 +465,14 @@ def ev_profile_by_income_band(spark: SparkSession, data_dir: str, year: int = YE
     return H.ev_profile_by_income_band(warehouse(spark, data_dir, year).tables, _responses(spark, data_dir), year)
 
 
+def market_gaps(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    return H.market_gaps(warehouse(spark, data_dir, year).tables, _responses(spark, data_dir), year)
+
+
+def income_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.income_periods(_responses(spark, data_dir))
+
+
 def income_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return _income_elements(_responses(spark, data_dir))
 
@@ -514,5 +550,13 @@ def cluster_vehicle_locations(spark: SparkSession, data_dir: str, k: int = 8) ->
     return G.cluster_vehicle_locations(_clean(spark, data_dir), k)
 
 
+def place_charging_sites(spark: SparkSession, data_dir: str, km: float = 50.0) -> DataFrame:
+    return S.place_charging_sites(_raw(spark, data_dir), km)
+
+
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FD.column_dependencies(_raw(spark, data_dir))
+
+
 def impute_missing_range(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     return M.impute_missing_range(warehouse(spark, data_dir, year).tables)

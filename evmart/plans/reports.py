@@ -82,13 +82,17 @@ def vehicles_with_range(t: Tables) -> DataFrame:
     return rows.select("vehicle_type_id", "electric_range", "model_year", "make", "model")
 
 
-def top_range_models(t: Tables, k: int = 10) -> DataFrame:
-    """The ``k`` vehicle labels with the highest mean range; each registration weighs once."""
+def mean_range_by_name(t: Tables) -> DataFrame:
+    """The mean positive range of every vehicle label; each registration weighs once."""
     labelled = vehicles_with_range(t).withColumn("vehicle_name", vehicle_label("model_year", "make", "model"))
-    means = labelled.groupBy("vehicle_name").agg(
+    return labelled.groupBy("vehicle_name").agg(
         (F.sum("electric_range").cast("double") / F.count("electric_range")).alias("average_range")
     )
-    return means.orderBy(F.desc("average_range"), F.asc("vehicle_name")).limit(k)
+
+
+def top_range_models(t: Tables, k: int = 10) -> DataFrame:
+    """The ``k`` vehicle labels with the highest mean range."""
+    return mean_range_by_name(t).orderBy(F.desc("average_range"), F.asc("vehicle_name")).limit(k)
 
 
 def types_by_make(t: Tables, make: str = "FORD") -> DataFrame:

@@ -25,7 +25,9 @@ from evmart.operators.graph import connected_components
 from evmart.session import stored
 
 #: Most rows of a list, and most queries, that one comparison takes.
-TILE = 2048
+TILE = 1024
+#: Pairs of vectors that are compared in full at a time.
+PAIRS = 50_000
 
 
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -191,12 +193,15 @@ def vector_links(vectors: DataFrame, threshold: float = 0.95, sample_rows: int =
         query, row = queries[query], rows[row]
         own, copies = frame["own"].to_numpy(), frame["copies"].to_numpy()
         nodes, place = np.unique(frame["node"], return_inverse=True)
-        exact = [np.einsum("ij,ij->i", points[query[i : i + 50_000]], points[row[i : i + 50_000]]) for i in range(0, len(query), 50_000)]
-        near = (np.concatenate([*exact, []]) >= threshold) & (place[query] != place[row])
-        query, row = query[near], row[near]
-        # Where each end visits the other's list, only the lower one's visit counts.
-        once = (place[query] < place[row]) | ~index.visits(points[row], own[row], own[query])
-        query, row = query[once], row[once]
+        links = [(query[:0], row[:0])]
+        for start in range(0, len(query), PAIRS):
+            q, r = query[start : start + PAIRS], row[start : start + PAIRS]
+            near = (np.einsum("ij,ij->i", points[q], points[r]) >= threshold) & (place[q] != place[r])
+            q, r = q[near], r[near]
+            # Where each end visits the other's list, only the lower one's visit counts.
+            once = (place[q] < place[r]) | ~index.visits(points[r], own[r], own[q])
+            links.append((q[once], r[once]))
+        query, row = (np.concatenate(x) for x in zip(*links, strict=True))
         found = np.zeros(len(nodes), np.int64)
         np.add.at(found, place[query], copies[row])
         np.add.at(found, place[row], copies[query])

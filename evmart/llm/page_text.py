@@ -45,6 +45,12 @@ INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q", "s",
     "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
+#: Elements whose end tag may be left out: they end where one of these begins beside them.
+IMPLIED_END = {
+    **dict.fromkeys(("dd", "dt"), {"dd", "dt"}), "li": {"li"}, **dict.fromkeys(("optgroup", "option"), {"option"}),
+    **dict.fromkeys(("td", "th"), {"td", "th"}), **dict.fromkeys(("tbody", "tfoot", "thead", "tr"), {"td", "th", "tr"}),
+}
+MAY_STAY_OPEN = {"p", *IMPLIED_END} | INLINE
 
 
 class PageLines(HTMLParser):
@@ -65,7 +71,19 @@ class PageLines(HTMLParser):
     def inside(self) -> tuple[bool, bool, int]:
         return self.open[-1][1:] if self.open else (False, False, 0)
 
+    def end_implied(self, tag: str) -> None:
+        """End what was left open and can't hold ``tag``: a paragraph before any block, an item before the next one."""
+        ends = IMPLIED_END.get(tag, ())
+        for i in range(len(self.open) - 1, -1, -1):
+            name = self.open[i][0]
+            if name == "p" or name in ends:
+                del self.open[i:]
+            if name not in MAY_STAY_OPEN or name in ends:
+                break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in INLINE and self.open and self.open[-1][0] in MAY_STAY_OPEN:
+            self.end_implied(tag)
         hidden, named, rank = self.inside
         if tag not in INLINE:
             self.pieces[rank].append("\n")

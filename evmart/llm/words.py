@@ -15,8 +15,12 @@ import numpy as np
 STOP = re.compile(rb"(?<=[a-z0-9])[.,](?=[\x20\x09-\x0D]|$)")
 
 
+#: Longer words are encoded anew each time: where texts have no blanks, a word can be a whole text.
+LONGEST = 64
+
+
 class WordTable:
-    """Remembers what ``encode`` gives for each word, up to ``limit`` words beyond those in hand."""
+    """Remembers what ``encode`` gives for each word that isn't long, up to ``limit`` words beyond those in hand."""
 
     def __init__(self, encode: Callable[[list], list[bytes]], limit: int = 400_000):
         self.encode, self.limit, self.known = encode, limit, {}
@@ -28,7 +32,10 @@ class WordTable:
         if len(self.known) + len(missing) > self.limit:
             self.known = {w: self.known[w] for w in words if w in self.known}
         self.known.update(zip(missing, self.encode(missing), strict=True))
-        return [b"".join(map(self.known.__getitem__, text)) for text in texts]
+        found = [b"".join(map(self.known.__getitem__, text)) for text in texts]
+        for word in [w for w in missing if len(w) > LONGEST]:
+            del self.known[word]
+        return found
 
 
 def lower_words(text: str | None) -> list[bytes]:

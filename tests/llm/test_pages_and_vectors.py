@@ -82,6 +82,16 @@ def test_names_hide_furniture_but_no_article():
     assert [page_lines(html)[0] for html in shown] == [["text"]] * len(shown)
 
 
+def test_elements_without_end_tags_end_where_the_next_begins():
+    pages = {
+        '<article><p>a<p class="ad">no<p>text</article>': ["a", "text"],
+        '<article><ul><li>a<li class="ad"><b>no<p>no<li>text<ul><li>inner</ul>more</ul></article>': ["a", "text", "inner", "more"],
+        '<article><p class="ad">no<div>text</div><table><tr><td class="ad">no<td>b<tr><th>c</table></article>': ["text", "b", "c"],
+        '<article><dl><dt class="ad">no<dd>text</dl><div class="ad"><p>no<p>no</div>end</article>': ["text", "end"],
+    }
+    assert {html: page_lines(html)[0] for html in pages} == pages
+
+
 def brute_force_links(ids, points):
     """n_links and the smallest linked id of every vector, from all pairs."""
     unit = points / np.linalg.norm(points, axis=1)[:, None]

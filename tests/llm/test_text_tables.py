@@ -21,7 +21,7 @@ from evmart.llm.packing import Layout, pack_documents
 from evmart.llm.quality import fit, learn_quality
 from evmart.llm.sharding import shard_records
 from evmart.llm.simhash import fingerprint, fingerprint_components, simhash_groups
-from evmart.llm.words import lower_words, word_tokenizer
+from evmart.llm.words import WordTable, lower_words, word_tokenizer
 
 draw = random.Random(5)
 LONG = " ".join(draw.choice(["Über", "the", "of.", "naïve,", "x1", "don't"]) for _ in range(9000))
@@ -79,6 +79,11 @@ def test_words_encode_like_whole_texts():
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_long_words_are_not_remembered():
+    coded = WordTable(lambda words: [word[:3] for word in words], limit=100)
+    assert coded.lookup([[b"ab", b"y" * 1000], [b"y" * 1000]]) == [b"abyyy", b"yyy"] and set(coded.known) == {b"ab"}
+
+
 def test_shards_are_gapless_and_a_new_one_only_takes(spark, docs):
     many = docs.unionByName(spark.range(100, 4000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text")), allowMissingColumns=True)
     found = shard_records(many, [1.0, 1.0, 2.0]).toPandas()

@@ -197,8 +197,9 @@ def near_pairs(words: DataFrame, branch_words: int = 4000, tile_words: int = 400
 
     visits = words.mapInArrow(visit, "word string, n long, branch long, own boolean")
     visits = stored(visits)
-    # A branch with many words is searched in several parts; visitors go to each.
-    tiles = visits.where("own").groupBy("branch").agg(F.ceil(F.count("*") / tile_words).cast("int").alias("tiles"))
+    # A branch with many words is searched in several parts; visitors go to each. The number of parts is a stored table,
+    # whose size Spark knows, so that words are dealt by branch and part in one step.
+    tiles = stored(visits.where("own").groupBy("branch").agg(F.ceil(F.count("*") / tile_words).cast("int").alias("tiles")))
     own_tile = F.array(F.pmod(F.xxhash64("word"), F.col("tiles")).cast("int"))
     own = visits.where("own").join(tiles, "branch").withColumn("tile", F.explode(own_tile))
     every = F.sequence(F.lit(0), F.col("tiles") - 1)

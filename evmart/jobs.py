@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from evmart.operators.csv_export import read_export
 from evmart.plans import charging_sites as S
 from evmart.plans import cleaning as C
+from evmart.plans import column_usage as CU
 from evmart.plans import dependencies as FD
 from evmart.plans import exports as X
 from evmart.plans import geography as G
@@ -533,6 +534,10 @@ def vet_export_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.vet_export_requests(spark, read_export_requests(spark, export_requests_path(data_dir)))
 
 
+def warehouse_column_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CU.warehouse_column_usage(spark, read_export_requests(spark, export_requests_path(data_dir)))
+
+
 def run_export_requests(spark: SparkSession, data_dir: str, year: int = YEAR, out_root: str | None = None) -> DataFrame:
     requests = read_export_requests(spark, export_requests_path(data_dir))
     staged = warehouse(spark, data_dir, year)

@@ -204,7 +204,7 @@ def test_orders_of_exports_and_reports(spark, small_dir, tmp_path):
     ("WITH m AS (SELECT make FROM vehicle_types) SELECT * FROM m", None),
 ])
 def test_only_queries_over_the_warehouse_pass(spark, text, reason):
-    assert X.vet_statement(X._schema_views(spark), text) == reason
+    assert X.vet_statement(X.schema_views(spark), text) == reason
 
 
 def test_a_failing_request_leaves_the_others_running(spark, staged, tmp_path):

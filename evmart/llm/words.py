@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Callable
 from functools import cache
 from itertools import chain
 
-import numpy as np
-
-
-#: A full stop or comma after an ASCII letter or digit and before white space: a tokenizer's group of its own.
-STOP = re.compile(rb"(?<=[a-z0-9])[.,](?=[\x20\x09-\x0D]|$)")
+#: Marks but apostrophes between a letter or digit (ASCII or Latin-1) and white space: a tokenizer's group of its own.
+MARKS = rb"[!-&(-/:-@\[-`{-~]"
+CLOSING = re.compile(
+    MARKS + rb"(?:(?<=[a-z0-9].)|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf].))" + MARKS + rb"*(?=[\x20\x09-\x0D]|$)"
+)
 
 
 #: Longer words are encoded anew each time: where texts have no blanks, a word can be a whole text.
@@ -39,8 +40,8 @@ class WordTable:
 
 
 def lower_words(text: str | None) -> list[bytes]:
-    """A text's words for a lower-casing tokenizer, with closing stops and commas apart: far fewer distinct ones."""
-    return STOP.sub(rb" \g<0>", (text or "").encode().lower()).split()
+    """A text's words for a lower-casing tokenizer, with closing marks apart: far fewer distinct ones."""
+    return CLOSING.sub(rb" \g<0>", (text or "").encode().lower()).split()
 
 
 @cache
@@ -51,13 +52,17 @@ def word_tokenizer(path: str) -> WordTable:
     Codes are unsigned 32-bit ids, little-endian.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, normalizers
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    tokenizer, plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = plain.encode_special_tokens = True
+    plain.normalizer = normalizers.Sequence([])  # ASCII words in lower case are normal as they are
 
     def encode(words: list[bytes]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        ids = {}
+        for used, ascii_only in ((plain, True), (tokenizer, False)):
+            own = [w for w in words if w.isascii() == ascii_only]
+            ids.update(zip(own, used.encode_batch_fast([w.decode() for w in own], add_special_tokens=False), strict=True))
+        return [struct.pack(f"<{len(found)}I", *found) for found in (ids[w].ids for w in words)]
 
     return WordTable(encode)

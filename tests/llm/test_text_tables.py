@@ -72,7 +72,7 @@ def test_words_encode_like_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    parts = [*"aAbZ'st.,;!0 9éÉ»́\x1c\x85ΣİI\n\t字<>|", "<|endoftext|>", "'ll", "...", "$$,", "×", "é"..."]"]
+    parts = [*"aAbZ'st.,;!0 9éÉ»́\x1c\x85ΣİI\n\t字<>|", "<|endoftext|>", "'ll", "...", "$$,", "×", "é&"]
     for _ in range(2000):
         text = "".join(draw.choices(parts, k=draw.randrange(14)))
         ids = np.frombuffer(word_tokenizer(path).lookup([lower_words(text)])[0], "<u4").tolist()

@@ -9,7 +9,6 @@ the session's shared work area.
 
 from __future__ import annotations
 
-import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +43,7 @@ from evmart.plans.warehouse import (
 )
 from evmart.schema import WAREHOUSE_DATABASE
 from evmart.session import work_path
-from evmart.streaming import merge_vehicle_changes, vehicle_table, vehicle_table_columns
+from evmart.streaming import merge_vehicle_changes, vehicle_table
 from evmart.sources import income_elements as _income_elements
 from evmart.sources import read_export_requests, read_income_responses, read_registrations
 
@@ -411,14 +410,8 @@ def latest_registration_per_vehicle(spark: SparkSession, data_dir: str, table_ro
     Without ``table_root`` a new table is made in the work area. Merging the
     same extract into an existing table again changes nothing.
     """
-    run = _dt.datetime.now(_dt.UTC).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-    if table_root is None:
-        # A new table holds exactly one change per vehicle: read it as it was written.
-        root = work_path(spark, "vehicle_table", uuid.uuid4().hex)
-        merge_vehicle_changes(_raw(spark, data_dir), root, f"batch-{run}")
-        changes = spark.read.parquet(f"{root}/vehicle_changes").drop("batch_id")
-        return changes.select(*vehicle_table_columns())
-    merge_vehicle_changes(_raw(spark, data_dir), table_root, f"batch-{run}")
+    table_root = table_root or work_path(spark, "vehicle_table", uuid.uuid4().hex)
+    merge_vehicle_changes(_raw(spark, data_dir), table_root)
     return vehicle_table(spark, table_root)
 
 

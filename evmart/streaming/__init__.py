@@ -7,7 +7,6 @@ from evmart.streaming.registrations import (
     stream_utility_keys,
     upsert_vehicles,
     vehicle_table,
-    vehicle_table_columns,
 )
 
 __all__ = [
@@ -17,5 +16,4 @@ __all__ = [
     "stream_utility_keys",
     "upsert_vehicles",
     "vehicle_table",
-    "vehicle_table_columns",
 ]

@@ -94,15 +94,14 @@ def exact_duplicates(docs: DataFrame, block_size: int = 2048) -> DataFrame:
         F.coalesce(F.char_length("text"), F.lit(0)).alias("n_chars"),
         without_space(F.col("text")).alias("squeezed"),
     )
-    count = F.greatest(F.ceil(F.char_length("squeezed") / F.lit(block_size)), F.lit(1)).cast("int")
-    places = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    block = F.substring(F.col("squeezed"), F.col("place") * block_size + 1, F.lit(block_size))
+    # One pass cuts a text, however long it is; an empty one is a single empty block.
+    cut = F.regexp_extract_all("squeezed", F.lit(f"(?s).{{1,{block_size}}}"), F.lit(0))
+    cut = F.when(F.col("squeezed") == "", F.array(F.lit(""))).otherwise(cut)
+    whole = squeezed.select("row", "doc_id", "n_chars", F.sha2(F.col("squeezed").cast("binary"), 256).alias("sha"), cut.alias("cut"))
     first = F.col("place") == 0
     blocks = stored(
-        squeezed.withColumn("blocks", count)
-        .withColumn("sha", F.sha2(F.col("squeezed").cast("binary"), 256))
-        .withColumn("place", places)
-        .withColumn("block", block)
+        whole.withColumn("blocks", F.size("cut"))
+        .select("*", F.posexplode("cut").alias("place", "block"))
         .select(
             "row", "place", "blocks", "block", F.xxhash64("block").alias("digest"),
             F.when(first, F.col("doc_id")).alias("doc_id"), F.when(first, F.col("n_chars")).alias("n_chars"), F.when(first, F.col("sha")).alias("sha"),

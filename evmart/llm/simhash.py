@@ -83,17 +83,15 @@ def fingerprint_components(distinct: DataFrame, distance: int) -> DataFrame:
         value = F.shiftrightunsigned("fingerprint", 32 * part).bitwiseAND(F.lit((1 << 32) - 1))
         return F.transform(blanks, lambda b: F.shiftleft(2 * b["i"] + part, 32).bitwiseOR(value.bitwiseAND(F.bitwise_not(b["m"].cast("long")))))
 
-    by_key = Window.partitionBy("key")
-    apart = stored(
-        found.select("fingerprint", "component", F.explode(F.concat(key(0), key(1))).alias("key"))
-        .withColumn("_first", F.min("component").over(by_key))
-        .withColumn("_last", F.max("component").over(by_key))
-        .where("_first != _last")
-        .select("key", "fingerprint", "component")
-    )
-    other = apart.toDF("key", "_fingerprint", "_component")
+    # Only keys that more than one component shares matter. There, the members of the component that has
+    # most are not compared with each other: all others, the strangers, are compared with everyone.
+    keyed = found.select("fingerprint", "component", F.explode(F.concat(key(0), key(1))).alias("key"))
+    sizes = keyed.groupBy("key", "component").agg(F.count("*").alias("_size"))
+    shared = sizes.groupBy("key").agg(F.max(F.struct("_size", "component"))["component"].alias("_largest"), F.count("*").alias("_components"))
+    apart = stored(keyed.join(shared.where("_components > 1").drop("_components"), "key"))
+    strangers = apart.where("component != _largest").select("key", F.col("fingerprint").alias("_fingerprint"), F.col("component").alias("_component"))
     close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("_fingerprint"))) <= distance
-    pairs = apart.join(other, "key").where((F.col("component") < F.col("_component")) & close).select("component", "_component")
+    pairs = apart.join(strangers, "key").where((F.col("component") != F.col("_component")) & close).select("component", "_component")
     joined = connected_components(pairs, "component", "_component").select(F.col("node").alias("component"), F.col("component").alias("_joined"))
     return found.join(joined, "component", "left").select("fingerprint", F.coalesce("_joined", "component").alias("component"))
 

@@ -129,6 +129,8 @@ def test_fingerprints_link_within_three_bits(spark, docs):
     assert found["fingerprint"].to_dict() == {i: fingerprint(TEXTS[i % len(TEXTS)], 3) for i in found.index}
     base = [draw.getrandbits(64) for _ in range(30)]
     values = {b ^ sum(1 << bit for bit in draw.sample(range(64), draw.randrange(8))) for b in base for _ in range(8)}
+    # Half a fingerprint that most share: a large group, and strangers three or four bits away from some of its members.
+    values |= {i << 40 | 0x5A5A5A5A for i in range(256)} | {(i | extra) << 40 | 0x5A5A5A5A for i in (7, 99) for extra in (0x700, 0x7800, 0x380000)}
     signed = [int(np.uint64(v).astype(np.int64)) for v in values]
     got = {r[0]: r[1] for r in fingerprint_components(spark.createDataFrame([(v,) for v in signed], "fingerprint long"), 3).collect()}
     groups = {v: {v} for v in signed}

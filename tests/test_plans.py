@@ -16,6 +16,7 @@ from evmart.plans import reports as Q
 from evmart.plans import warehouse as W
 from evmart.plans.registrations import latest_line_per_vehicle
 from evmart.sources import read_registrations
+from evmart.sources.registrations import csv_records
 
 
 def plan_of(df) -> str:
@@ -51,6 +52,14 @@ def test_cleaning_moves_only_repeated_lines(spark, small_dir):
     assert len(exchanges(plan)) == 1 and "IsNotNull(postal_code)" in plan  # of the repeated lines, to count them once
 
 
+def test_csv_lines_that_are_whole_records_are_numbered_in_place(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('name\n"x, y"\nz\n')
+    records = csv_records(spark, str(tmp_path))
+    union = records._jdf.queryExecution().sparkPlan()
+    assert union.nodeName() == "Union" and "Window" not in union.children().apply(0).toString()
+    assert sorted(map(tuple, records.collect())) == [("a.csv", 1, "name"), ("a.csv", 2, '"x, y"'), ("a.csv", 3, "z")]
+
+
 def test_latest_lines_and_first_rows_need_no_sort_of_whole_rows(spark, small_dir, staged):
     raw = read_registrations(spark, f"{small_dir}/registrations.parquet")
     for df in (latest_line_per_vehicle(raw), W.location_info(staged.enriched)):

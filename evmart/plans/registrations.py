@@ -30,9 +30,11 @@ def distinct_lines(raw: DataFrame) -> DataFrame:
 def repeated_vehicle_ids(raw: DataFrame) -> DataFrame:
     """Vehicle IDs found on two or more lines, how many contents they have, and their first line.
 
-    The IDs are found from their lines' positions alone; contents are then compared for these few only.
+    IDs that occur more than once are found from the ID alone, which needs the least memory for each. Positions
+    and contents are then compared for these few only.
     """
-    positions = raw.select(ID, "source_file", "source_line").distinct()
+    several = stored(raw.groupBy(ID).agg(F.count("*").alias("_rows")).where("_rows > 1").select(ID))
+    positions = raw.join(several, ID, "left_semi").select(ID, "source_file", "source_line").distinct()
     repeated = stored(
         positions.groupBy(ID)
         .agg(F.count("*").alias("lines"), F.min(F.struct("source_file", "source_line")).alias("_first"))

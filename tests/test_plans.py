@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from evmart import jobs
 from evmart.operators.ordering import sequence_numbers
 from evmart.plans import cleaning as C
+from evmart.plans import registrations as R
 from evmart.plans import reports as Q
 from evmart.plans import warehouse as W
 from evmart.plans.registrations import latest_line_per_vehicle
@@ -60,6 +61,14 @@ def test_csv_lines_that_are_whole_records_are_numbered_in_place(spark, tmp_path)
     assert sorted(map(tuple, records.collect())) == [("a.csv", 1, "name"), ("a.csv", 2, '"x, y"'), ("a.csv", 3, "z")]
 
 
+def test_repeated_ids_are_found_from_the_ids_alone(spark, small_dir, monkeypatch):
+    stored, plans = R.stored, []
+    monkeypatch.setattr(R, "stored", lambda rows: plans.append(plan_of(rows)) or stored(rows))
+    R.repeated_vehicle_ids(read_registrations(spark, f"{small_dir}/registrations.parquet"))
+    assert "dol_vehicle_id" in plans[0] and "source_line" not in plans[0]
+    assert all("LeftSemi" in plan for plan in plans[1:])
+
+
 def test_latest_lines_and_first_rows_need_no_sort_of_whole_rows(spark, small_dir, staged):
     raw = read_registrations(spark, f"{small_dir}/registrations.parquet")
     for df in (latest_line_per_vehicle(raw), W.location_info(staged.enriched)):

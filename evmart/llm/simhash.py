@@ -63,6 +63,25 @@ def _masks(width: int, least: int, most: int) -> list[int]:
     return [x - (1 << 64) if x >> 63 else x for x in sums]
 
 
+def shared_halves(found: DataFrame, half: int) -> DataFrame:
+    """Members of every key that more than one component shares: key, fingerprint, component, and the key's ``_largest`` component.
+
+    A key is either half of a fingerprint with ``half`` bits blanked out.
+    """
+    blanks = F.array(*[F.struct(F.lit(i).cast("long").alias("i"), F.lit(m).alias("m")) for i, m in enumerate(_masks(32, half, half))])
+
+    def key(part: int) -> Column:
+        """Half a word with some bits blanked out, and above it which half and which bits."""
+        value = F.shiftrightunsigned("fingerprint", 32 * part).bitwiseAND(F.lit((1 << 32) - 1))
+        return F.transform(blanks, lambda b: F.shiftleft(2 * b["i"] + part, 32).bitwiseOR(value.bitwiseAND(F.bitwise_not(b["m"].cast("long")))))
+
+    keyed = found.select("fingerprint", "component", F.explode(F.concat(key(0), key(1))).alias("key"))
+    sizes = keyed.groupBy("key", "component").agg(F.count("*").alias("_size"))
+    shared = sizes.groupBy("key").agg(F.max(F.struct("_size", "component"))["component"].alias("_largest"), F.count("*").alias("_components"))
+    # Spark takes the keys to be as few as the fingerprints, and would gather them all on the driver for a broadcast.
+    return keyed.hint("merge").join(shared.where("_components > 1").drop("_components"), "key")
+
+
 def fingerprint_components(distinct: DataFrame, distance: int) -> DataFrame:
     """(fingerprint, component) for distinct fingerprints that differ in at most ``distance`` bits, through any chain."""
     half = distance // 2
@@ -76,19 +95,9 @@ def fingerprint_components(distinct: DataFrame, distance: int) -> DataFrame:
     )
     if distance % 2 == 0:
         return found
-    blanks = F.array(*[F.struct(F.lit(i).cast("long").alias("i"), F.lit(m).alias("m")) for i, m in enumerate(_masks(32, half, half))])
-
-    def key(part: int) -> Column:
-        """Half a word with some bits blanked out, and above it which half and which bits."""
-        value = F.shiftrightunsigned("fingerprint", 32 * part).bitwiseAND(F.lit((1 << 32) - 1))
-        return F.transform(blanks, lambda b: F.shiftleft(2 * b["i"] + part, 32).bitwiseOR(value.bitwiseAND(F.bitwise_not(b["m"].cast("long")))))
-
     # Only keys that more than one component shares matter. There, the members of the component that has
     # most are not compared with each other: all others, the strangers, are compared with everyone.
-    keyed = found.select("fingerprint", "component", F.explode(F.concat(key(0), key(1))).alias("key"))
-    sizes = keyed.groupBy("key", "component").agg(F.count("*").alias("_size"))
-    shared = sizes.groupBy("key").agg(F.max(F.struct("_size", "component"))["component"].alias("_largest"), F.count("*").alias("_components"))
-    apart = stored(keyed.join(shared.where("_components > 1").drop("_components"), "key"))
+    apart = stored(shared_halves(found, half))
     strangers = apart.where("component != _largest").select("key", F.col("fingerprint").alias("_fingerprint"), F.col("component").alias("_component"))
     close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("_fingerprint"))) <= distance
     pairs = apart.join(strangers, "key").where((F.col("component") != F.col("_component")) & close).select("component", "_component")

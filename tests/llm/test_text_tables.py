@@ -20,8 +20,9 @@ from evmart.llm.language_model import Model, score_texts, tokens
 from evmart.llm.packing import Layout, pack_documents
 from evmart.llm.quality import fit, learn_quality
 from evmart.llm.sharding import shard_records
-from evmart.llm.simhash import fingerprint, fingerprint_components, simhash_groups
+from evmart.llm.simhash import fingerprint, fingerprint_components, shared_halves, simhash_groups
 from evmart.llm.words import WordTable, lower_words, word_tokenizer
+from evmart.session import stored
 
 draw = random.Random(5)
 LONG = " ".join(draw.choice(["Über", "the", "of.", "naïve,", "x1", "don't"]) for _ in range(9000))
@@ -124,6 +125,13 @@ def test_byte_pairs_match_the_library_and_decode(docs):
         assert row["ids"] == library.encode_ordinary(text) and bytes(row["decoded"]) == text.encode()
 
 
+def test_keys_of_fingerprints_are_not_broadcast(spark):
+    found = stored(spark.createDataFrame([(1, 1), (2, 2)], "fingerprint long, component long"))
+    shared = shared_halves(found, 1)
+    assert "Broadcast" not in shared._jdf.queryExecution().executedPlan().toString()
+    assert {(r["fingerprint"], r["_largest"]) for r in shared.collect()} == {(1, 2), (2, 2)}
+
+
 def test_fingerprints_link_within_three_bits(spark, docs):
     found = simhash_groups(docs).toPandas().set_index("doc_id")
     assert found["fingerprint"].to_dict() == {i: fingerprint(TEXTS[i % len(TEXTS)], 3) for i in found.index}

@@ -214,3 +214,27 @@ def test_a_failing_request_leaves_the_others_running(spark, staged, tmp_path):
     requests = spark.createDataFrame(rows, "request_id long, submitted_at timestamp, export_name string, query_text string")
     got = X.run_export_requests(spark, requests, staged.root, str(tmp_path / "runs"))
     assert {r.request_id: r.rows_written for r in got.collect()} == {0: 1, 1: None, 2: 5}
+
+
+def test_statements_that_differ_in_a_list_of_numbers_are_analysed_once(spark, monkeypatch):
+    vetted = []
+    vet = X.vet_statement
+    monkeypatch.setattr(X, "vet_statement", lambda session, text: vetted.append(text) or vet(session, text))
+    long_list = ", ".join(str(i) for i in range(50_000))
+    # Requests made up for the test.
+    texts = [f"SELECT vin FROM vehicles WHERE electric_range IN ({numbers})" for numbers in ("7", "1,2 , 3", long_list)]
+    judged = {r.request_id: r for r in X.judge_requests(spark, requests_df(spark, [("a", t) for t in texts])).collect()}
+    assert len(vetted) == 1
+    assert [judged[i + 1].statement for i in range(3)] == texts and all(r.accepted for r in judged.values())
+
+
+def test_lists_of_numbers_that_matter_to_resolution_are_kept(spark):
+    # Requests made up for the test.
+    refused = [
+        "SELECT electric_range IN (1, 2) FROM vehicles GROUP BY electric_range IN (1, 3)",
+        "SELECT `(electric_range IN (1, 2))` FROM (SELECT electric_range IN (1, 2, 3) FROM vehicles)",
+        "SELECT vin FROM vehicles WHERE missing_column IN (1, 2)",
+        "SELECT vin FROM vehicles WHERE electric_range IN (1, , 2)",
+    ]
+    reasons = {r.request_id: r.reason for r in X.vet_export_requests(spark, requests_df(spark, [("a", t) for t in refused])).collect()}
+    assert reasons == {1: "unresolved", 2: "unresolved", 3: "unresolved", 4: "syntax_error"}
